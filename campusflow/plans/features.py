@@ -365,6 +365,12 @@ def run_materialize_incremental(spark: SparkSession, root: str) -> DataFrame:
     return store.read()
 
 
+def seed_online(store: VersionedTable, history: DataFrame, view: FeatureView = DRIVER_HOURLY_STATS_FRESH) -> None:
+    """Start an empty online table from the latest history row per key (greatest event, then creation time)."""
+    if store.current() is None:
+        store.commit(latest_per_key(view.project(history), view.keys, view.order))
+
+
 def apply_pushes(spark: SparkSession, root: str, pushes: DataFrame, store_root: str) -> DataFrame:
     """Start the online table from the latest history rows, then apply ``pushes``.
 
@@ -373,8 +379,7 @@ def apply_pushes(spark: SparkSession, root: str, pushes: DataFrame, store_root:
     """
     store = online_store(spark, store_root)
     view = DRIVER_HOURLY_STATS_FRESH
-    if store.current() is None:
-        store.commit(latest_per_key(view.project(_stats(spark, root)), view.keys, view.order))
+    seed_online(store, _stats(spark, root), view)
     online, offline = push_features(pushes, store.read(), view)
     append_table(offline, f"{store_root.rstrip('/')}/pushed_history")
     store.commit(online)

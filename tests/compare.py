@@ -39,13 +39,17 @@ def canonical(rows):
 
 
 def duckdb_rows(root: str, name: str):
+    return duckdb_rows_for_sql(root, reference_sql(name))
+
+
+def duckdb_rows_for_sql(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in INPUTS:
         path = os.path.join(root, f"{table}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
