@@ -88,6 +88,10 @@ class RowCountBetween:
         n = F.count(F.lit(1))
         return n, F.when(n.between(self.low, self.high), F.lit(0).cast("bigint")).otherwise(n)
 
+    def success(self, evaluated: Column, failed: Column) -> Column:
+        """Within bounds - so an empty batch fails even though its ``failed`` count is 0."""
+        return evaluated.between(self.low, self.high)
+
 
 @dataclass(frozen=True)
 class Freshness:
@@ -169,7 +173,9 @@ def run_checks(df: DataFrame, checks: Sequence, by: Sequence[str] = ()) -> DataF
 
     structs: list[tuple[int, Column]] = []
     for i, c in enumerate(simple):
-        structs.append((order[id(c)], _report_row(c.name, c.target, F.col(f"__e{i}"), F.col(f"__f{i}"))))
+        e, f = F.col(f"__e{i}"), F.col(f"__f{i}")
+        ok = c.success(e, f) if hasattr(c, "success") else None
+        structs.append((order[id(c)], _report_row(c.name, c.target, e, f, ok)))
     for c in checks:
         if isinstance(c, SchemaIs):
             bad = 0 if _same_schema(df.schema, c.expected) else 1

@@ -127,12 +127,22 @@ def stage_counts(raw: DataFrame, silver: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- gold
 
 
+def _date_bound(date_col: str, as_of: datetime, span: timedelta) -> F.Column:
+    """``date_col >= UTC date of (as_of - span)``: a partition filter implied by the time filter."""
+    return F.col(date_col) >= F.lit((as_of - span).astimezone(timezone.utc).date())
+
+
 def grade_stats(
     silver: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = WINDOW_30D, until: datetime | None = None
 ) -> DataFrame:
-    """Per student, mean and number of silver grades graded at or after ``as_of - span``."""
+    """Per student, mean and number of silver grades graded at or after ``as_of - span``.
+
+    The matching ``event_date`` bound adds nothing logically (it is the date
+    of ``graded_at``) but lets a scan of the date-partitioned silver table skip
+    every older partition.
+    """
     return (
-        silver.where(since("graded_at", as_of, span, until))
+        silver.where(since("graded_at", as_of, span, until) & _date_bound("event_date", as_of, span))
         .groupBy("student_id")
         .agg(
             F.avg("grade").alias("avg_grade_last_30d"),
@@ -150,7 +160,7 @@ def attendance_rate(
     student whose counted marks are all NULL gets a NULL rate.
     """
     return (
-        attendance.where(since("session_dt", as_of, span, until))
+        attendance.where(since("session_dt", as_of, span, until) & _date_bound("event_date", as_of, span))
         .groupBy("student_id")
         .agg(F.avg(F.col("attended").cast("int")).alias("attendance_rate_30d"))
     )

@@ -39,30 +39,29 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
     Works on batch and streaming DataFrames alike.  The payload is parsed once
     into a VARIANT; string fields are taken only when they are JSON strings.
+    The typed fields are emitted through a generator (``inline``), which
+    filters are never pushed through: a later ``where("valid")`` therefore
+    reads the decoded columns instead of re-parsing the payload once per
+    field it mentions.
     """
     parsed = messages.select(
         "topic_partition", "msg_offset", "msg_key", "payload", "broker_ts", J.parse("payload").alias("_doc")
     ).select(
-        "topic_partition",
-        "msg_offset",
-        "msg_key",
-        "payload",
-        "broker_ts",
+        "topic_partition", "msg_offset", "msg_key", "payload", "broker_ts",
         F.when(J.is_object(F.col("_doc")), F.col("_doc")).alias("_obj"),
     )
     obj = F.col("_obj")
-    fields = parsed.select(
-        "topic_partition",
-        "msg_offset",
-        "msg_key",
+    decoded = F.struct(
         J.string_field(obj, "event_id").alias("event_id"),
         parse_instant(J.string_field(obj, "event_ts")).alias("event_ts"),
         J.string_field(obj, "event_type").alias("event_type"),
         J.string_field(obj, "student_id").alias("student_id"),
         J.string_field(obj, "room_id").alias("room_id"),
-        "broker_ts",
         F.when(F.col("payload").isNotNull() & obj.isNull(), F.col("payload")).alias("corrupt_record"),
     )
+    fields = parsed.select(
+        "topic_partition", "msg_offset", "msg_key", "broker_ts", F.inline(F.array(decoded))
+    ).select(*[c for c in DECODED_COLUMNS if c != "valid"])
     valid = (
         F.col("event_id").isNotNull()
         & F.col("event_ts").isNotNull()
