@@ -36,7 +36,7 @@ from campusflow.plans import academic
 from campusflow.session import run_dir, use_utc
 from campusflow.sources import schemas
 from campusflow.sources.tables import append_table, read_input
-from campusflow.sources.versioned import VersionedTable
+from campusflow.sources.versioned import Version, VersionedTable
 
 # --------------------------------------------------------------------------- definitions
 
@@ -249,7 +249,7 @@ def online_store(spark: SparkSession, root: str, schema: T.StructType = ONLINE_S
 
 def materialize_incremental(
     spark: SparkSession, history: DataFrame, store: VersionedTable, view: FeatureView, end: datetime
-) -> DataFrame:
+) -> Version:
     """Fold history rows since the previous run's end into the latest-value table.
 
     The first run starts one TTL before ``end``.  Each run reads rows with
@@ -260,10 +260,9 @@ def materialize_incremental(
     start = current.run_end if current is not None else end - view.ttl
     ts = F.col(view.timestamp)
     rows = view.project(history).where((ts >= instant(start)) & (ts <= instant(end)))
-    state = store.read()
+    state = store.read(current) if current is not None else None
     new_state = fold_latest(state, rows, view.keys, view.order)
-    store.commit(new_state, run_start=start, run_end=end)
-    return store.read()
+    return store.commit(new_state, run_start=start, run_end=end, previous=current)
 
 
 PUSH_ONLINE = ("online", "online_and_offline")
@@ -360,15 +359,18 @@ def run_materialize_incremental(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     store = online_store(spark, run_dir(spark, "materialize_incremental"))
     history = _stats(spark, root)
+    last = None
     for end in day_range(MATERIALIZE_FIRST_END, MATERIALIZE_LAST_END):
-        materialize_incremental(spark, history, store, DRIVER_HOURLY_STATS, end)
-    return store.read()
+        last = materialize_incremental(spark, history, store, DRIVER_HOURLY_STATS, end)
+    return store.read(last)
 
 
-def seed_online(store: VersionedTable, history: DataFrame, view: FeatureView = DRIVER_HOURLY_STATS_FRESH) -> None:
+def seed_online(store: VersionedTable, history: DataFrame, view: FeatureView = DRIVER_HOURLY_STATS_FRESH) -> Version:
     """Start an empty online table from the latest history row per key (greatest event, then creation time)."""
-    if store.current() is None:
-        store.commit(latest_per_key(view.project(history), view.keys, view.order))
+    current = store.current()
+    if current is not None:
+        return current
+    return store.commit(latest_per_key(view.project(history), view.keys, view.order), previous=None)
 
 
 def apply_pushes(spark: SparkSession, root: str, pushes: DataFrame, store_root: str) -> DataFrame:
@@ -379,11 +381,10 @@ def apply_pushes(spark: SparkSession, root: str, pushes: DataFrame, store_root:
     """
     store = online_store(spark, store_root)
     view = DRIVER_HOURLY_STATS_FRESH
-    seed_online(store, _stats(spark, root), view)
-    online, offline = push_features(pushes, store.read(), view)
+    current = seed_online(store, _stats(spark, root), view)
+    online, offline = push_features(pushes, store.read(current), view)
     append_table(offline, f"{store_root.rstrip('/')}/pushed_history")
-    store.commit(online)
-    return store.read()
+    return store.read(store.commit(online, previous=current))
 
 
 def run_push_features(spark: SparkSession, root: str) -> DataFrame:

@@ -62,9 +62,9 @@ class VersionedTable:
         r = rows[0]
         return Version(r.version, r.path, r.run_start, r.run_end, r.batch_id)
 
-    def read(self) -> DataFrame | None:
-        """The current state, or ``None`` when nothing was committed yet."""
-        v = self.current()
+    def read(self, version: Version | None = None) -> DataFrame | None:
+        """A committed state (the current one by default), or ``None`` when nothing was committed yet."""
+        v = version if version is not None else self.current()
         if v is None:
             return None
         return self.spark.read.schema(self.schema).parquet(v.path).select(*self.schema.fieldNames())
@@ -75,9 +75,14 @@ class VersionedTable:
         run_start: datetime | None = None,
         run_end: datetime | None = None,
         batch_id: int | None = None,
+        previous: Version | None | bool = True,
     ) -> Version:
-        """Write ``df`` as the next version, then record it in the log."""
-        prev = self.current()
+        """Write ``df`` as the next version, then record it in the log.
+
+        ``previous`` is the version the caller read (``None`` for an empty
+        table); by default the log is consulted.  A single writer is assumed.
+        """
+        prev = self.current() if previous is True else previous
         n = 0 if prev is None else prev.version + 1
         path = f"{self.root}/v={n}"
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)

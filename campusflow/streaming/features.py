@@ -46,9 +46,9 @@ def apply_push_batch(store_root: str, view: FeatureView = DRIVER_HOURLY_STATS_FR
         current = store.current()
         if current is not None and current.batch_id is not None and current.batch_id >= batch_id:
             return
-        online, offline = push_features(batch, store.read(), view)
+        online, offline = push_features(batch, store.read(current) if current is not None else None, view)
         offline.write.mode("overwrite").parquet(f"{store_root}/pushed_history/batch_id={batch_id}")
-        store.commit(online, batch_id=batch_id)
+        store.commit(online, batch_id=batch_id, previous=current)
 
     return apply
 
