@@ -24,11 +24,15 @@ def _entities(spark, rows):
 
 
 def _join(spark, ents, feats):
-    out = asof_join(
-        _entities(spark, ents), _features(spark, feats), ["driver_id"], "event_timestamp",
-        "event_timestamp", DAY, ["conv_rate"], created="created",
-    )
-    return {r.tag: r.conv_rate for r in out.collect()}
+    results = []
+    for width in (None, timedelta(minutes=7), DAY):
+        out = asof_join(
+            _entities(spark, ents), _features(spark, feats), ["driver_id"], "event_timestamp",
+            "event_timestamp", DAY, ["conv_rate"], created="created", bucket=width,
+        )
+        results.append({r.tag: r.conv_rate for r in out.collect()})
+    assert results[0] == results[1] == results[2]
+    return results[0]
 
 
 def test_bounds_are_inclusive(spark):
@@ -114,3 +118,15 @@ def test_incremental_runs_equal_one_run(spark):
     )
     single = features.latest_per_key(window, view.keys, view.order)
     assert incremental.exceptAll(single).count() == 0 and single.exceptAll(incremental).count() == 0
+
+
+def test_bucket_width_does_not_change_training_set(spark):
+    root = data_root("sf0.01")
+    view = features.DRIVER_HOURLY_STATS
+    stats = spark.read.parquet(f"{root}/driver_stats.parquet")
+    requests = spark.read.parquet(f"{root}/driver_requests.parquet")
+    fine = features.asof_join(requests, view.project(stats), view.keys, "event_timestamp", "event_timestamp",
+                              view.ttl, view.field_names, created="created", bucket=timedelta(minutes=5))
+    coarse = features.asof_join(requests, view.project(stats), view.keys, "event_timestamp", "event_timestamp",
+                                view.ttl, view.field_names, created="created", bucket=timedelta(days=3))
+    assert fine.exceptAll(coarse).count() == 0 and coarse.exceptAll(fine).count() == 0
