@@ -32,12 +32,8 @@ from campusflow.operators.dedup import keep_greatest
 from campusflow.operators.merge import full_merge, merge_by_key
 from campusflow.session import run_dir, use_utc
 from campusflow.sources import schemas
-from campusflow.sources.tables import (
-    overwrite_partitions,
-    overwrite_table,
-    read_back,
-    read_input,
-)
+from campusflow.sources.tables import overwrite_partitions, read_back, read_input
+from campusflow.sources.versioned import VersionedTable
 
 WINDOW_30D = timedelta(days=30)
 # Survivor order for repeated grade ids: latest landing day, latest grading
@@ -376,8 +372,21 @@ def extended_student_features(
 # --------------------------------------------------------------------------- writers
 
 
-def write_silver_grades(raw: DataFrame, path: str) -> dict[str, int]:
-    """Replace the whole silver grades table, partitioned by ``event_date``.
+def silver_grades_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The silver grades table under ``root`` (partitioned by ``event_date``)."""
+    return VersionedTable(spark, root, schemas.SILVER_GRADES)
+
+
+def silver_attendance_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, schemas.SILVER_ATTENDANCE)
+
+
+def gold_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, root, schemas.STUDENT_FEATURES)
+
+
+def write_silver_grades(raw: DataFrame, table: VersionedTable) -> dict[str, int]:
+    """Replace the whole silver grades table (new version, partitioned by ``event_date``).
 
     Raw and silver row counts are observed during the write itself, so the
     raw input is scanned once.
@@ -385,18 +394,18 @@ def write_silver_grades(raw: DataFrame, path: str) -> dict[str, int]:
     raw_obs, silver_obs = Observation("raw_grades"), Observation("silver_grades")
     counted_raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     silver = silver_grades(counted_raw).observe(silver_obs, F.count(F.lit(1)).alias("rows"))
-    overwrite_table(silver, path, partition_by=["event_date"])
+    table.commit(silver, partition_by=("event_date",))
     return {"raw": raw_obs.get["rows"], "silver": silver_obs.get["rows"]}
 
 
-def write_silver_attendance(raw: DataFrame, path: str) -> None:
-    """Replace the whole silver attendance table, partitioned by ``event_date``."""
-    overwrite_table(silver_attendance(raw), path, partition_by=["event_date"])
+def write_silver_attendance(raw: DataFrame, table: VersionedTable) -> None:
+    """Replace the whole silver attendance table (new version, partitioned by ``event_date``)."""
+    table.commit(silver_attendance(raw), partition_by=("event_date",))
 
 
-def write_gold_snapshot(features: DataFrame, path: str) -> None:
-    """Replace the unpartitioned gold snapshot table."""
-    overwrite_table(features, path)
+def write_gold_snapshot(features: DataFrame, table: VersionedTable) -> None:
+    """Replace the unpartitioned gold snapshot table (new version)."""
+    table.commit(features)
 
 
 def write_backfill(history: DataFrame, path: str) -> None:
@@ -425,9 +434,9 @@ def run_normalize_grades(spark: SparkSession, root: str) -> DataFrame:
 def run_silver_grades(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the silver grades table; return it as read back."""
     use_utc(spark)
-    path = f"{run_dir(spark, 'silver_grades')}/silver/grades"
-    write_silver_grades(_grades(spark, root), path)
-    return read_back(spark, path, schemas.SILVER_GRADES)
+    table = silver_grades_table(spark, f"{run_dir(spark, 'silver_grades')}/silver/grades")
+    write_silver_grades(_grades(spark, root), table)
+    return table.read()
 
 
 def run_valid_grades(spark: SparkSession, root: str) -> DataFrame:
@@ -438,9 +447,9 @@ def run_valid_grades(spark: SparkSession, root: str) -> DataFrame:
 def run_silver_attendance(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the silver attendance table; return it as read back."""
     use_utc(spark)
-    path = f"{run_dir(spark, 'silver_attendance')}/silver/attendance"
-    write_silver_attendance(_attendance(spark, root), path)
-    return read_back(spark, path, schemas.SILVER_ATTENDANCE)
+    table = silver_attendance_table(spark, f"{run_dir(spark, 'silver_attendance')}/silver/attendance")
+    write_silver_attendance(_attendance(spark, root), table)
+    return table.read()
 
 
 def run_cleaning_stage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -469,9 +478,9 @@ def compute_student_features(spark: SparkSession, root: str, as_of: datetime = D
 
 def run_student_features(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Compute the gold snapshot, overwrite the gold table and return it as read back."""
-    path = f"{run_dir(spark, 'student_features')}/gold/student_features"
-    write_gold_snapshot(compute_student_features(spark, root, as_of), path)
-    return read_back(spark, path, schemas.STUDENT_FEATURES)
+    table = gold_table(spark, f"{run_dir(spark, 'student_features')}/gold/student_features")
+    write_gold_snapshot(compute_student_features(spark, root, as_of), table)
+    return table.read()
 
 
 def run_student_feature_view(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -84,7 +84,7 @@ def activity_timeline(
 def export_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Hand a result over as tab-separated text with a header line."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    out.write.options(**TSV_OPTIONS).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

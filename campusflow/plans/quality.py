@@ -32,6 +32,7 @@ from campusflow.plans import academic
 from campusflow.session import run_dir, use_utc
 from campusflow.sources import schemas
 from campusflow.sources.tables import read_input
+from campusflow.sources.versioned import VersionedTable
 
 # The six expectations on a landed raw grades batch.
 RAW_GRADES_CHECKS = (
@@ -95,9 +96,12 @@ def student_features_contract(gold: DataFrame, roster: DataFrame, as_of: datetim
 
 
 def record_report(report: DataFrame, path: str, raise_on_failure: bool = False) -> DataFrame:
-    """Persist a report (so every check is visible), then optionally fail the run."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-    written = report.sparkSession.read.schema(report.schema).parquet(path)
+    """Persist a report as a new version of the report table at ``path``, then optionally fail the run.
+
+    Every check is visible in the stored report before the run is failed.
+    """
+    table = VersionedTable(report.sparkSession, path, schemas.QUALITY_REPORT)
+    written = table.read(table.commit(report.coalesce(1)))
     if raise_on_failure:
         assert_passed(written)
     return written

@@ -22,7 +22,6 @@ from campusflow.functions.timestamps import DEFAULT_AS_OF
 from campusflow.plans import academic, ingestion, quality
 from campusflow.session import use_utc
 from campusflow.sources import schemas
-from campusflow.sources.tables import read_back
 
 
 def daily_refresh(
@@ -45,19 +44,16 @@ def daily_refresh(
     raw_attendance = spark.read.schema(schemas.LMS_ATTENDANCE).parquet(f"{root}/raw/attendance")
     quality.record_report(quality.raw_grades_suite(raw_grades), f"{root}/quality/raw_grades_suite")
 
-    silver_grades_path = f"{root}/silver/grades"
-    silver_attendance_path = f"{root}/silver/attendance"
-    academic.write_silver_grades(raw_grades, silver_grades_path)
-    academic.write_silver_attendance(raw_attendance, silver_attendance_path)
+    silver_grades = academic.silver_grades_table(spark, f"{root}/silver/grades")
+    silver_attendance = academic.silver_attendance_table(spark, f"{root}/silver/attendance")
+    academic.write_silver_grades(raw_grades, silver_grades)
+    academic.write_silver_attendance(raw_attendance, silver_attendance)
 
-    gold_path = f"{root}/gold/student_features"
-    gold = academic.student_features(
-        read_back(spark, silver_grades_path, schemas.SILVER_GRADES),
-        read_back(spark, silver_attendance_path, schemas.SILVER_ATTENDANCE),
-        as_of,
+    gold = academic.gold_table(spark, f"{root}/gold/student_features")
+    academic.write_gold_snapshot(
+        academic.student_features(silver_grades.read(), silver_attendance.read(), as_of), gold
     )
-    academic.write_gold_snapshot(gold, gold_path)
-    written = read_back(spark, gold_path, schemas.STUDENT_FEATURES)
+    written = gold.read()
     quality.record_report(
         quality.student_features_contract(written, roster, as_of), f"{root}/quality/student_features_contract"
     )

@@ -93,7 +93,7 @@ def fit_and_save(inputs: DataFrame, path: str) -> PipelineModel:
     The stored copy carries no training summary, which would otherwise hold a
     reference to the session inside every scoring task.
     """
-    fit(inputs).write().overwrite().save(path)
+    fit(inputs).write().save(path)
     return PipelineModel.load(path)
 
 

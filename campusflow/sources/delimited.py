@@ -30,4 +30,4 @@ def read_timetable_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write a table the way the dean's office exports it (header, empty NULLs, fixed timestamps)."""
-    df.write.mode("overwrite").options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).csv(path)
+    df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"}).csv(path)

@@ -2,7 +2,8 @@
 
 Every reader applies a declared schema.  Writers follow the layout the jobs
 rely on: raw days under ``dt=`` folders where a rerun replaces only its day,
-curated tables replaced whole, and append-only logs.
+and append-only logs.  Tables replaced whole are ``VersionedTable``s
+(``sources.versioned``), which never delete the state they replace.
 """
 
 from __future__ import annotations
@@ -35,28 +36,6 @@ def read_table(
     return reader.load(path)
 
 
-def overwrite_table(
-    df: DataFrame,
-    path: str,
-    partition_by: Iterable[str] = (),
-    fmt: str = "parquet",
-    rebalance: bool = True,
-) -> None:
-    """Replace the whole table at ``path``.
-
-    With partition columns the rows are first rebalanced on them, so each
-    partition folder receives a few right-sized files instead of one small
-    file per task; adaptive execution splits a skewed partition value.
-    """
-    cols = list(partition_by)
-    if cols and rebalance:
-        df = df.hint("rebalance", *cols)
-    writer = df.write.format(fmt).mode("overwrite")
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.save(path)
-
-
 def overwrite_partitions(
     df: DataFrame, path: str, partition_by: Iterable[str], fmt: str = "parquet"
 ) -> None:

@@ -2,15 +2,18 @@
 
 A Parquet folder cannot safely be overwritten while a job is reading it, and a
 writer that dies half-way must not leave readers with a broken table.  A
-``VersionedTable`` therefore writes each state to ``<root>/v=<n>`` and only
-then appends one row to ``<root>/_log`` naming it; readers follow the newest
-log row.  The log also records what each run covered (its time range, or the
+``VersionedTable`` therefore writes each state to a new folder
+``<root>/v=<n>-<id>`` and only then appends one row to ``<root>/_log`` naming
+it; readers follow the newest log row.  Replacing the table never deletes the
+previous state, so a rerun cannot remove what another run wrote, and a state
+left half-written by a failed writer is simply never named in the log.  The log also records what each run covered (its time range, or the
 stream batch it applied), so the next run knows where to start and a replayed
 stream batch can be recognised.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -76,6 +79,7 @@ class VersionedTable:
         run_end: datetime | None = None,
         batch_id: int | None = None,
         previous: Version | None | bool = True,
+        partition_by: tuple[str, ...] = (),
     ) -> Version:
         """Write ``df`` as the next version, then record it in the log.
 
@@ -84,8 +88,11 @@ class VersionedTable:
         """
         prev = self.current() if previous is True else previous
         n = 0 if prev is None else prev.version + 1
-        path = f"{self.root}/v={n}"
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        path = f"{self.root}/v={n}-{uuid.uuid4().hex[:12]}"
+        writer = df.select(*self.schema.fieldNames()).write
+        if partition_by:
+            writer = df.select(*self.schema.fieldNames()).hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        writer.parquet(path)
         entry = (n, path, run_start, run_end, batch_id, datetime.now(timezone.utc))
         self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return Version(n, path, run_start, run_end, batch_id)
