@@ -177,6 +177,54 @@ def room_visitors_approx(events: DataFrame, rsd: float = VISITORS_RSD) -> DataFr
     )
 
 
+def event_quality_by_day(messages: DataFrame) -> DataFrame:
+    """Per broker day (UTC), how many messages were valid, retried, or bad and why.
+
+    Every message falls in exactly one of ``valid``, ``null_payload``,
+    ``corrupt`` (not one JSON object), ``incomplete`` (an id, time, student or
+    room missing or unreadable) and ``unknown_type``.  ``retries`` counts valid
+    messages whose event id already arrived earlier (by broker time, partition,
+    offset); first arrivals are found with a per-event ``min`` that is combined
+    on the map side, so an event retried very often costs no more than others.
+    """
+    decoded = decode_events(messages).withColumn("day", F.to_date("broker_ts"))
+    complete = (
+        F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()
+        & F.col("student_id").isNotNull() & F.col("room_id").isNotNull()
+    )
+    per_day = decoded.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("valid").alias("valid"),
+        # Not valid, not corrupt and missing a field: incomplete objects plus NULL payloads.
+        F.count_if(F.col("corrupt_record").isNull() & ~F.col("valid") & ~complete).alias("_not_complete"),
+        F.count_if(F.col("corrupt_record").isNotNull()).alias("corrupt"),
+        F.count_if(~F.col("valid") & complete).alias("unknown_type"),
+    )
+    nulls = messages.where(F.col("payload").isNull()).groupBy(F.to_date("broker_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("null_payload")
+    )
+    firsts = (
+        decoded.where("valid")
+        .groupBy("event_id")
+        .agg(F.min(F.struct("broker_ts", "topic_partition", "msg_offset")).alias("_first"))
+        .groupBy(F.to_date("_first.broker_ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("_firsts"))
+    )
+    zero = F.lit(0).cast("bigint")
+    out = per_day.join(nulls, "day", "left").join(firsts, "day", "left")
+    null_payload = F.coalesce(F.col("null_payload"), zero)
+    return out.select(
+        "day",
+        "messages",
+        "valid",
+        (F.col("valid") - F.coalesce(F.col("_firsts"), zero)).alias("retries"),
+        null_payload.alias("null_payload"),
+        "corrupt",
+        (F.col("_not_complete") - null_payload).alias("incomplete"),
+        "unknown_type",
+    )
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -244,6 +292,11 @@ def run_engagement_score(spark: SparkSession, root: str, as_of: datetime = DEFAU
     return engagement_score(_events(spark, root), as_of)
 
 
+def run_event_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return event_quality_by_day(read_input(spark, root, "event_messages"))
+
+
 def run_room_visitors_approx(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return room_visitors_approx(_events(spark, root))

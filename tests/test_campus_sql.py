@@ -17,6 +17,7 @@ JOBS = {
     "activity_timeline_1h": campus.run_activity_timeline_1h,
     "room_utilization": campus.run_room_utilization,
     "engagement_score": campus.run_engagement_score,
+    "event_quality_by_day": campus.run_event_quality_by_day,
 }
 
 
