@@ -95,18 +95,41 @@ def student_features_contract(gold: DataFrame, roster: DataFrame, as_of: datetim
     return run_checks(gold, student_features_checks(roster, as_of))
 
 
+RUN_STATUS_SCHEMA = schemas.schema_of("suite STRING, recorded_at TIMESTAMP, passed BOOLEAN, failed_checks STRING")
+
+
 def record_report(report: DataFrame, path: str, raise_on_failure: bool = False) -> DataFrame:
-    """Persist a report as a new version of the report table at ``path``, then optionally fail the run.
+    """Persist a report, then mark the run passed or failed; optionally fail the job too.
 
-    Every check is visible in the stored report before the run is failed.
+    The report becomes a new version of the report table at ``path``, so every
+    check is visible before anything fails.  One row per run is appended to
+    ``<path>/_runs`` with the verdict and the failed checks, so a failed run is
+    recorded even when the job is not asked to raise.
     """
-    table = VersionedTable(report.sparkSession, path, schemas.QUALITY_REPORT)
+    spark = report.sparkSession
+    table = VersionedTable(spark, path, schemas.QUALITY_REPORT)
     written = table.read(table.commit(report.coalesce(1)))
+    failed = (
+        written.where(~F.col("success"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.concat("check", F.lit("("), "target", F.lit(")")))), ", ").alias("failed_checks"))
+    )
+    status = failed.select(
+        F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("suite"),
+        F.current_timestamp().alias("recorded_at"),
+        (F.col("failed_checks") == F.lit("")).alias("passed"),
+        F.when(F.col("failed_checks") != F.lit(""), F.col("failed_checks")).alias("failed_checks"),
+    )
+    status.write.mode("append").parquet(f"{path.rstrip('/')}/_runs")
     if raise_on_failure:
         assert_passed(written)
     return written
 
 
+def run_statuses(spark: SparkSession, path: str) -> DataFrame:
+    """The verdicts recorded for the report table at ``path``, one row per run."""
+    return spark.read.schema(RUN_STATUS_SCHEMA).parquet(f"{path.rstrip('/')}/_runs")
+
+
 # --------------------------------------------------------------------------- jobs
 
 
