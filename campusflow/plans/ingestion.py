@@ -153,6 +153,37 @@ def land_days(spark: SparkSession, responses: DataFrame, raw_root: str) -> DataF
     return summary
 
 
+def landed_file_report(spark: SparkSession, table_path: str, days: DataFrame) -> DataFrame:
+    """Per expected day (a ``dt`` column), the landed Parquet files and whether any is non-empty.
+
+    Only file paths and sizes are listed (``binaryFile`` with the content
+    column pruned); a day without a non-empty file fails.  Row counts of the
+    written days are checked separately by ``land_days``.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(table_path)
+        .select(
+            F.to_date(F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1)).alias("dt"),
+            "length",
+        )
+    )
+    per_day = files.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(F.col("length") > 0).alias("non_empty")
+    )
+    return (
+        days.select("dt").distinct()
+        .join(per_day, "dt", "left")
+        .select(
+            "dt",
+            F.coalesce("files", F.lit(0).cast("bigint")).alias("files"),
+            (F.coalesce("non_empty", F.lit(0).cast("bigint")) > 0).alias("success"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------- jobs
 
 

@@ -48,3 +48,14 @@ def test_daily_refresh_rerun_gives_the_same_tables(spark):
     second = refresh.daily_refresh(spark, *args)
     assert sorted(map(repr, second.collect())) == first_rows
     assert _day_counts(spark, f"{warehouse}/raw/grades", schemas.LMS_GRADES) == raw_days
+
+
+def test_landed_file_report_flags_missing_days(spark):
+    import datetime as dt
+
+    root = data_root("sf0.01")
+    raw = tempfile.mkdtemp(prefix="campusflow-raw-") + "/raw"
+    ingestion.land_days(spark, read_input(spark, root, "lms_responses"), raw)
+    days = spark.createDataFrame([(dt.date(2024, 1, 29),), (dt.date(2024, 1, 30),), (dt.date(2024, 2, 2),)], "dt date")
+    report = {r.dt: (r.files > 0, r.success) for r in ingestion.landed_file_report(spark, f"{raw}/grades", days).collect()}
+    assert report == {dt.date(2024, 1, 29): (True, True), dt.date(2024, 1, 30): (True, True), dt.date(2024, 2, 2): (False, False)}
