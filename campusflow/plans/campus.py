@@ -187,40 +187,47 @@ def event_quality_by_day(messages: DataFrame) -> DataFrame:
     offset); first arrivals are found with a per-event ``min`` that is combined
     on the map side, so an event retried very often costs no more than others.
     """
-    decoded = decode_events(messages).withColumn("day", F.to_date("broker_ts"))
+    flagged = messages.withColumn("_null_payload", F.col("payload").isNull())
+    decoded = decode_events(flagged).withColumn("day", F.to_date("broker_ts"))
     complete = (
         F.col("event_id").isNotNull() & F.col("event_ts").isNotNull()
         & F.col("student_id").isNotNull() & F.col("room_id").isNotNull()
     )
-    per_day = decoded.groupBy("day").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if("valid").alias("valid"),
-        # Not valid, not corrupt and missing a field: incomplete objects plus NULL payloads.
-        F.count_if(F.col("corrupt_record").isNull() & ~F.col("valid") & ~complete).alias("_not_complete"),
-        F.count_if(F.col("corrupt_record").isNotNull()).alias("corrupt"),
-        F.count_if(~F.col("valid") & complete).alias("unknown_type"),
+    flags = {
+        "messages": F.lit(True),
+        "valid": F.col("valid"),
+        "null_payload": F.col("_null_payload"),
+        "corrupt": F.col("corrupt_record").isNotNull(),
+        "incomplete": ~F.col("_null_payload") & F.col("corrupt_record").isNull() & ~complete,
+        "unknown_type": ~F.col("valid") & complete,
+    }
+    # One chain over one decode: counts per (day, event id of a valid message);
+    # then per event its first arrival and its (at most one per day) rows; then
+    # per day the summed counts and the events that first arrived that day.
+    per_event = decoded.groupBy("day", F.when(F.col("valid"), F.col("event_id")).alias("_event")).agg(
+        *[F.count_if(cond).alias(name) for name, cond in flags.items()],
+        F.min(F.when(F.col("valid"), F.struct("broker_ts", "topic_partition", "msg_offset"))).alias("_first"),
     )
-    nulls = messages.where(F.col("payload").isNull()).groupBy(F.to_date("broker_ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("null_payload")
+    per_id = per_event.groupBy("_event").agg(
+        F.min("_first").alias("_first"), F.collect_list(F.struct("day", *flags)).alias("_days")
     )
-    firsts = (
-        decoded.where("valid")
-        .groupBy("event_id")
-        .agg(F.min(F.struct("broker_ts", "topic_partition", "msg_offset")).alias("_first"))
-        .groupBy(F.to_date("_first.broker_ts").alias("day"))
-        .agg(F.count(F.lit(1)).alias("_firsts"))
+    # The group of non-valid messages has no first arrival, so it adds no first day.
+    per_day = (
+        per_id.select("_first", F.inline("_days"))
+        .groupBy("day")
+        .agg(
+            *[F.sum(name).alias(name) for name in flags],
+            F.count_if(F.col("day") == F.to_date("_first.broker_ts")).alias("_firsts"),
+        )
     )
-    zero = F.lit(0).cast("bigint")
-    out = per_day.join(nulls, "day", "left").join(firsts, "day", "left")
-    null_payload = F.coalesce(F.col("null_payload"), zero)
-    return out.select(
+    return per_day.select(
         "day",
         "messages",
         "valid",
-        (F.col("valid") - F.coalesce(F.col("_firsts"), zero)).alias("retries"),
-        null_payload.alias("null_payload"),
+        (F.col("valid") - F.col("_firsts")).alias("retries"),
+        "null_payload",
         "corrupt",
-        (F.col("_not_complete") - null_payload).alias("incomplete"),
+        "incomplete",
         "unknown_type",
     )
 

@@ -19,6 +19,7 @@ from campusflow.functions.timestamps import format_instant, parse_instant
 # The three event types producers emit, compared exactly.
 EVENT_TYPES = ["entered_classroom", "left_classroom", "submitted_assignment"]
 
+MESSAGE_COLUMNS = ["topic_partition", "msg_offset", "msg_key", "payload", "broker_ts"]
 DECODED_COLUMNS = [
     "topic_partition",
     "msg_offset",
@@ -42,13 +43,12 @@ def decode_events(messages: DataFrame) -> DataFrame:
     The typed fields are emitted through a generator (``inline``), which
     filters are never pushed through: a later ``where("valid")`` therefore
     reads the decoded columns instead of re-parsing the payload once per
-    field it mentions.
+    field it mentions.  Input columns beyond the broker's five pass through
+    after ``valid``.
     """
-    parsed = messages.select(
-        "topic_partition", "msg_offset", "msg_key", "payload", "broker_ts", J.parse("payload").alias("_doc")
-    ).select(
-        "topic_partition", "msg_offset", "msg_key", "payload", "broker_ts",
-        F.when(J.is_object(F.col("_doc")), F.col("_doc")).alias("_obj"),
+    extra = [c for c in messages.columns if c not in MESSAGE_COLUMNS]
+    parsed = messages.select(*MESSAGE_COLUMNS, *extra, J.parse("payload").alias("_doc")).select(
+        *MESSAGE_COLUMNS, *extra, F.when(J.is_object(F.col("_doc")), F.col("_doc")).alias("_obj")
     )
     obj = F.col("_obj")
     decoded = F.struct(
@@ -60,8 +60,8 @@ def decode_events(messages: DataFrame) -> DataFrame:
         F.when(F.col("payload").isNotNull() & obj.isNull(), F.col("payload")).alias("corrupt_record"),
     )
     fields = parsed.select(
-        "topic_partition", "msg_offset", "msg_key", "broker_ts", F.inline(F.array(decoded))
-    ).select(*[c for c in DECODED_COLUMNS if c != "valid"])
+        "topic_partition", "msg_offset", "msg_key", "broker_ts", *extra, F.inline(F.array(decoded))
+    ).select(*[c for c in DECODED_COLUMNS if c != "valid"], *extra)
     valid = (
         F.col("event_id").isNotNull()
         & F.col("event_ts").isNotNull()
@@ -69,7 +69,7 @@ def decode_events(messages: DataFrame) -> DataFrame:
         & F.col("room_id").isNotNull()
         & F.col("event_type").isin(*EVENT_TYPES)
     )
-    return fields.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return fields.select(*[c for c in DECODED_COLUMNS if c != "valid"], F.coalesce(valid, F.lit(False)).alias("valid"), *extra)
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
