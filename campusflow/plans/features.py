@@ -248,15 +248,23 @@ def online_store(spark: SparkSession, root: str, schema: T.StructType = ONLINE_S
 
 
 def materialize_incremental(
-    spark: SparkSession, history: DataFrame, store: VersionedTable, view: FeatureView, end: datetime
+    spark: SparkSession,
+    history: DataFrame,
+    store: VersionedTable,
+    view: FeatureView,
+    end: datetime,
+    current: Version | None | bool = True,
 ) -> Version:
     """Fold history rows since the previous run's end into the latest-value table.
 
     The first run starts one TTL before ``end``.  Each run reads rows with
     ``start <= event time <= end``, folds them into the current state, writes
     the new state to a new location and records ``end`` as the next start.
+    ``current`` is the table's latest version when the caller already knows it
+    (``None`` for an empty table); by default the commit log is read.
     """
-    current = store.current()
+    if current is True:
+        current = store.current()
     start = current.run_end if current is not None else end - view.ttl
     ts = F.col(view.timestamp)
     rows = view.project(history).where((ts >= instant(start)) & (ts <= instant(end)))
@@ -359,9 +367,9 @@ def run_materialize_incremental(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     store = online_store(spark, run_dir(spark, "materialize_incremental"))
     history = _stats(spark, root)
-    last = None
+    last = store.current()
     for end in day_range(MATERIALIZE_FIRST_END, MATERIALIZE_LAST_END):
-        last = materialize_incremental(spark, history, store, DRIVER_HOURLY_STATS, end)
+        last = materialize_incremental(spark, history, store, DRIVER_HOURLY_STATS, end, current=last)
     return store.read(last)
 
 
