@@ -31,6 +31,7 @@ from campusflow.operators.dedup import keep_greatest
 from campusflow.plans.campus import window_counts
 from campusflow.sources import schemas
 from campusflow.sources.messages import decode_events
+from campusflow.sources.versioned import VersionedTable
 
 LATENESS = "10 minutes"
 ROLLUP_KEY = ["event_time", "room_id", "event_type"]
@@ -113,8 +114,46 @@ def start_rollup(
     return _trigger(writer, available_now).start()
 
 
+_ROLLUP_WITH_BATCH = T.StructType([*schemas.ROLLUP_5M.fields, T.StructField("batch_id", T.LongType())])
+
+
+def _compacted(spark: SparkSession, rollup_root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{rollup_root.rstrip('/')}/_compacted", _ROLLUP_WITH_BATCH)
+
+
+def _batches(spark: SparkSession, rollup_root: str, after: int | None) -> DataFrame:
+    # Reading the root discovers batch_id= folders; the filter prunes older ones unread.
+    batches = spark.read.schema(_ROLLUP_WITH_BATCH).parquet(rollup_root)
+    return batches if after is None else batches.where(F.col("batch_id") > F.lit(after))
+
+
 def read_rollup(spark: SparkSession, rollup_root: str) -> DataFrame:
-    """The current rollup: for each key, the count written by the newest batch."""
-    with_batch = T.StructType([*schemas.ROLLUP_5M.fields, T.StructField("batch_id", T.LongType())])
-    batches = spark.read.schema(with_batch).parquet(rollup_root)
-    return keep_greatest(batches, ROLLUP_KEY, ["batch_id"]).select(*schemas.ROLLUP_5M.fieldNames())
+    """The current rollup: for each key, the count written by the newest batch.
+
+    When the rollup was compacted, the snapshot stands in for every batch up
+    to its last one, and only later batch folders are read.
+    """
+    snapshot = _compacted(spark, rollup_root).current()
+    rows = _batches(spark, rollup_root, snapshot.batch_id if snapshot else None)
+    if snapshot is not None:
+        rows = rows.unionByName(_compacted(spark, rollup_root).read(snapshot))
+    return keep_greatest(rows, ROLLUP_KEY, ["batch_id"]).select(*schemas.ROLLUP_5M.fieldNames())
+
+
+def compact_rollup(spark: SparkSession, rollup_root: str, through_batch: int) -> None:
+    """Fold every batch up to ``through_batch`` into a new compacted snapshot.
+
+    Run it for batches the stream has committed.  Nothing is deleted; later
+    reads simply skip the folded batch folders.
+    """
+    table = _compacted(spark, rollup_root)
+    previous = table.current()
+    if previous is not None and previous.batch_id >= through_batch:
+        return
+    rows = _batches(spark, rollup_root, previous.batch_id if previous else None).where(
+        F.col("batch_id") <= F.lit(through_batch)
+    )
+    if previous is not None:
+        rows = rows.unionByName(table.read(previous))
+    latest = keep_greatest(rows, ROLLUP_KEY, ["batch_id"])
+    table.commit(latest, batch_id=through_batch, previous=previous)
