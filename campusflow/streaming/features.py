@@ -1,12 +1,14 @@
 """Streaming feature jobs: pushes to the online table and online enrichment.
 
 ``start_push_stream`` applies a stream of pushed feature rows with
-``foreachBatch``.  Each micro-batch folds its online pushes into the
-latest-value table and commits the new state to a new location, recording
-the batch id; offline pushes are written to the history under their batch id.
-A batch replayed after a failure finds its id already committed and changes
-nothing, and because the fold keeps the greatest (event time, creation time)
-per key, the final table does not depend on how the stream was split.
+``foreachBatch``.  The latest-value fold keeps the greatest (event time,
+creation time) per key, which does not depend on order, so a micro-batch does
+not rewrite the online table: it writes only its own online pushes, reduced to
+one row per key, as a delta folder ``online_deltas/batch_id=<n>`` (a replayed
+batch overwrites its folder), and its offline pushes to the history the same
+way.  ``read_online`` folds the last committed state with the later deltas,
+and ``compact_online`` periodically folds deltas into a new state version, so
+both the per-batch cost and the read cost stay bounded as the stream runs.
 
 ``start_online_lookup`` joins a stream of request rows to the online table,
 held fixed for the run (a stream-static left join), into an exactly-once
@@ -16,9 +18,11 @@ file sink.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from campusflow.operators.latest import fold_latest
 from campusflow.plans.features import (
     DRIVER_HOURLY_STATS_FRESH,
     FeatureView,
@@ -37,22 +41,55 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
+def _deltas_path(store_root: str) -> str:
+    return f"{store_root.rstrip('/')}/online_deltas"
+
+
+_DELTA_SCHEMA = T.StructType([*schemas.DRIVER_STATS.fields, T.StructField("batch_id", T.LongType())])
+
+
 def apply_push_batch(store_root: str, view: FeatureView = DRIVER_HOURLY_STATS_FRESH):
-    """A ``foreachBatch`` function applying one micro-batch of pushes exactly once."""
+    """A ``foreachBatch`` function writing one micro-batch of pushes as deltas (idempotent on replay)."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = online_store(spark, store_root)
-        current = store.current()
-        if current is not None and current.batch_id is not None and current.batch_id >= batch_id:
-            return
-        online, offline = push_features(batch, store.read(current) if current is not None else None, view)
-        offline.write.mode("overwrite").parquet(f"{store_root}/pushed_history/batch_id={batch_id}")
-        store.commit(online, batch_id=batch_id, previous=current)
+        online, offline = push_features(batch, None, view)
+        online.write.mode("overwrite").parquet(f"{_deltas_path(store_root)}/batch_id={batch_id}")
+        offline.write.mode("overwrite").parquet(f"{store_root.rstrip('/')}/pushed_history/batch_id={batch_id}")
 
     return apply
 
 
+def _deltas_after(spark: SparkSession, store_root: str, after: int | None) -> DataFrame:
+    # Batch folders up to ``after`` are already folded into the state; pruning skips them unread.
+    deltas = spark.read.schema(_DELTA_SCHEMA).parquet(_deltas_path(store_root))
+    return deltas if after is None else deltas.where(F.col("batch_id") > F.lit(after))
+
+
+def read_online(spark: SparkSession, store_root: str, view: FeatureView = DRIVER_HOURLY_STATS_FRESH) -> DataFrame:
+    """The online table: the last committed state folded with every later delta."""
+    store = online_store(spark, store_root)
+    current = store.current()
+    deltas = _deltas_after(spark, store_root, current.batch_id if current else None).drop("batch_id")
+    base = store.read(current) if current is not None else None
+    return fold_latest(base, deltas, view.keys, view.order)
+
+
+def compact_online(
+    spark: SparkSession, store_root: str, through_batch: int, view: FeatureView = DRIVER_HOURLY_STATS_FRESH
+) -> None:
+    """Fold the deltas of batches up to ``through_batch`` into a new state version."""
+    store = online_store(spark, store_root)
+    current = store.current()
+    if current is not None and current.batch_id is not None and current.batch_id >= through_batch:
+        return
+    after = current.batch_id if current is not None else None
+    deltas = _deltas_after(spark, store_root, after).where(F.col("batch_id") <= F.lit(through_batch))
+    base = store.read(current) if current is not None else None
+    store.commit(
+        fold_latest(base, deltas.drop("batch_id"), view.keys, view.order), batch_id=through_batch, previous=current
+    )
+
+
 def start_push_stream(
     pushes: DataFrame, store_root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:

@@ -36,3 +36,25 @@ def test_compaction_keeps_the_current_counts(spark):
     assert got == {("r1", T0): 5, ("r2", T0): 4, ("r3", T1): 1}
     events.compact_rollup(spark, root, 2)
     assert {(r.room_id, r.event_time): r.cnt for r in events.read_rollup(spark, root).collect()} == got
+
+
+def test_push_deltas_replay_and_compaction(spark):
+    from campusflow.plans import features
+    from campusflow.streaming import features as fs
+
+    root = tempfile.mkdtemp(prefix="campusflow-online-") + "/store"
+    cols = ("driver_id bigint, event_timestamp timestamp, created timestamp, conv_rate float, acc_rate float, "
+            "avg_daily_trips bigint")
+    store = features.online_store(spark, root)
+    store.commit(spark.createDataFrame([(1, T0, T0, 0.5, 0.5, 10), (2, T0, T0, 0.5, 0.5, 20)], cols))
+    apply = fs.apply_push_batch(root)
+    pushes = cols + ", push_to string"
+    apply(spark.createDataFrame([(1, T1, T1, 1.0, 1.0, 11, "online"), (2, T0 - (T1 - T0), T1, 1.0, 1.0, 99, "online")], pushes), 0)
+    apply(spark.createDataFrame([(1, T1, T1, 1.0, 1.0, 11, "online"), (2, T0 - (T1 - T0), T1, 1.0, 1.0, 99, "online")], pushes), 0)
+    apply(spark.createDataFrame([(3, T1, T1, 1.0, 1.0, 30, "offline")], pushes), 1)
+    expected = {1: 11, 2: 20}
+    assert {r.driver_id: r.avg_daily_trips for r in fs.read_online(spark, root).collect()} == expected
+    fs.compact_online(spark, root, 1)
+    assert {r.driver_id: r.avg_daily_trips for r in fs.read_online(spark, root).collect()} == expected
+    history = spark.read.parquet(f"{root}/pushed_history").collect()
+    assert [(r.driver_id, r.batch_id) for r in history] == [(3, 1)]
