@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The plain-SQL statement of what query ``name`` returns."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     """Names of the queries that have a plain-SQL statement."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql"))

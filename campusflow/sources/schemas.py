@@ -44,7 +44,7 @@ LMS_RESPONSES = schema_of(
 EVENT_MESSAGES = schema_of(
     "topic_partition INT, msg_offset BIGINT, msg_key STRING, payload STRING, broker_ts TIMESTAMP"
 )
-# Feature history, entity rows and pushes of the driver demo views.
+# Feature history, entity rows and pushes of the driver statistics views.
 DRIVER_STATS = schema_of(
     "driver_id BIGINT, event_timestamp TIMESTAMP, created TIMESTAMP, conv_rate FLOAT, "
     "acc_rate FLOAT, avg_daily_trips BIGINT"

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-from campusflow.plans import reference_sql
+from campusflow.plans import query_sql
 from campusflow.sources.schemas import INPUTS
 
 
@@ -39,7 +39,7 @@ def canonical(rows):
 
 
 def duckdb_rows(root: str, name: str):
-    return duckdb_rows_for_sql(root, reference_sql(name))
+    return duckdb_rows_for_sql(root, query_sql(name))
 
 
 def duckdb_rows_for_sql(root: str, sql: str):
