@@ -2,6 +2,8 @@
 
 from datetime import datetime, timedelta
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from campusflow.operators.asof import asof_join
@@ -130,3 +132,33 @@ def test_bucket_width_does_not_change_training_set(spark):
     coarse = features.asof_join(requests, view.project(stats), view.keys, "event_timestamp", "event_timestamp",
                                 view.ttl, view.field_names, created="created", bucket=timedelta(days=3))
     assert fine.exceptAll(coarse).count() == 0 and coarse.exceptAll(fine).count() == 0
+
+
+def _brute_force_asof(entities, feats, ttl):
+    """For each entity row, the newest feature row in [t - ttl, t]: greatest (time, created, values)."""
+    out = []
+    for key, t, tag in entities:
+        cands = [f for f in feats if f[0] == key and t - ttl <= f[1] <= t]
+        best = max(cands, key=lambda f: (f[1], f[2], f[3] is not None, f[3] or 0), default=None)
+        out.append((key, t, tag, best[3] if best else None))
+    return sorted(out, key=repr)
+
+
+BASE = datetime(2024, 1, 10)
+TIMES = st.integers(0, 48 * 6).map(lambda n: BASE + timedelta(minutes=10 * n))
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 3), TIMES, st.integers(0, 2), st.one_of(st.none(), st.sampled_from([0.25, 0.5, 0.75]))), max_size=20),
+    st.lists(st.tuples(st.integers(1, 4), TIMES, st.sampled_from(["a", "b"])), max_size=12),
+    st.sampled_from([timedelta(minutes=7), timedelta(hours=1), timedelta(days=2)]),
+)
+def test_asof_join_matches_brute_force(spark, feats, ents, width):
+    feats = [(k, t, BASE + timedelta(seconds=c), v) for k, t, c, v in feats]
+    got = asof_join(
+        _entities(spark, ents), _features(spark, feats), ["driver_id"], "event_timestamp", "event_timestamp",
+        DAY, ["conv_rate"], created="created", bucket=width,
+    )
+    rows = sorted(((r.driver_id, r.event_timestamp, r.tag, r.conv_rate) for r in got.collect()), key=repr)
+    assert rows == _brute_force_asof(ents, feats, DAY)
