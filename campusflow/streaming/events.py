@@ -1,9 +1,11 @@
 """Streaming jobs over the campus event topic.
 
 ``start_event_ingest`` lands decoded events as a table partitioned by event
-date and routes invalid or corrupt messages to a quarantine table, both with
-Spark's file sink, whose commit log makes each message land exactly once
-across stops and restarts.
+date and routes invalid or corrupt messages to a quarantine table.  Each
+micro-batch is decoded once and written to both tables in ``foreachBatch``;
+its folders are keyed by batch id and rewritten if the batch is replayed, so
+together with the checkpoint each message lands exactly once across stops and
+restarts.
 
 ``start_rollup`` keeps the five-minute (window, room, event type) counts up to
 date.  Open windows must be visible, so the aggregation runs in update mode
@@ -50,33 +52,50 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
+_EVENTS_WITH_BATCH = T.StructType([*schemas.CAMPUS_EVENTS.fields, T.StructField("batch_id", T.LongType())])
+
+
+def write_ingest_batch(table_path: str, quarantine_path: str):
+    """A ``foreachBatch`` writer landing one micro-batch into both tables.
+
+    The batch is decoded once and kept while both outputs are written: valid
+    events under ``batch_id=<n>/event_date=<day>``, invalid and corrupt
+    messages (with partition and offset) under ``batch_id=<n>``.  A batch
+    replayed after a failure rewrites exactly its own folders, so every
+    message lands once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_events(batch).persist()
+        try:
+            events = decoded.where("valid").withColumn("event_date", utc_date("event_ts")).select(*EVENT_COLUMNS)
+            events.write.mode("overwrite").partitionBy("event_date").parquet(f"{table_path}/batch_id={batch_id}")
+            bad = decoded.where(~F.col("valid"))
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        finally:
+            decoded.unpersist()
+
+    return write
+
+
 def start_event_ingest(
-    messages: DataFrame, table_path: str, quarantine_path: str, checkpoint_root: str, available_now: bool = False
-) -> list[StreamingQuery]:
-    """Start the two sinks of the ingest job: valid events and quarantined messages."""
-    decoded = decode_events(messages)
-    events = decoded.where("valid").withColumn("event_date", utc_date("event_ts")).select(*EVENT_COLUMNS)
-    bad = decoded.where(~F.col("valid")).withColumn("quarantined_date", F.to_date("broker_ts"))
-    q_events = _trigger(
-        events.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_root}/events")
-        .partitionBy("event_date")
-        .outputMode("append"),
-        available_now,
-    ).start(table_path)
-    q_bad = _trigger(
-        bad.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .partitionBy("quarantined_date")
-        .outputMode("append"),
-        available_now,
-    ).start(quarantine_path)
-    return [q_events, q_bad]
+    messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Start the ingest job: one read and one decode of the topic per micro-batch, two outputs."""
+    writer = messages.writeStream.foreachBatch(write_ingest_batch(table_path, quarantine_path)).option(
+        "checkpointLocation", checkpoint
+    )
+    return _trigger(writer, available_now).start()
 
 
 def read_events(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed event table (only files committed by the sink)."""
-    return spark.read.schema(schemas.CAMPUS_EVENTS).parquet(table_path).select(*EVENT_COLUMNS)
+    """The landed event table; readers filter on ``event_date`` to prune days."""
+    return spark.read.schema(_EVENTS_WITH_BATCH).parquet(table_path).select(*EVENT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Quarantined messages with their decode result (``corrupt_record`` holds unparseable payloads)."""
+    return spark.read.parquet(quarantine_path)
 
 
 def rollup_stream(messages: DataFrame, lateness: str = LATENESS, dedup: bool = False) -> DataFrame:

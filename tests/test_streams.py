@@ -58,3 +58,21 @@ def test_push_deltas_replay_and_compaction(spark):
     assert {r.driver_id: r.avg_daily_trips for r in fs.read_online(spark, root).collect()} == expected
     history = spark.read.parquet(f"{root}/pushed_history").collect()
     assert [(r.driver_id, r.batch_id) for r in history] == [(3, 1)]
+
+
+def test_ingest_batch_replay_lands_each_message_once(spark):
+    from campusflow.sources.tables import read_input
+    from tests.conftest import data_root
+
+    messages = read_input(spark, data_root("odd"), "event_messages")
+    root = tempfile.mkdtemp(prefix="campusflow-ingest-")
+    write = events.write_ingest_batch(f"{root}/events", f"{root}/quarantine")
+    first, second = messages.where("topic_partition < 6"), messages.where("topic_partition >= 6")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    landed = events.read_events(spark, f"{root}/events")
+    quarantined = events.read_quarantine(spark, f"{root}/quarantine")
+    assert landed.count() + quarantined.count() == messages.count()
+    assert landed.select("topic_partition", "msg_offset").distinct().count() == landed.count()
+    assert quarantined.where("valid").count() == 0
