@@ -120,7 +120,6 @@ STUDENT_FEATURES_V1 = FeatureView(
     timedelta(days=2),
 )
 REQUEST_FIELDS = ("val_to_add", "val_to_add_2")
-ENTITY_COLUMNS = ["driver_id", "event_timestamp", "label_driver_reported_satisfaction", *REQUEST_FIELDS]
 
 
 def conv_rate_plus_vals(df: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def land_days(spark: SparkSession, responses: DataFrame, raw_root: str) -> DataF
         .select(
             "dataset",
             "dt",
-            *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("responses", "objects", "quarantined")],
+            *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in SUMMARY_COLUMNS[2:]],
         )
     )
     empty = summary.where(F.col("objects") == 0).select("dataset", "dt").collect()

@@ -23,6 +23,7 @@ first start.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,7 +143,10 @@ def _compacted(spark: SparkSession, rollup_root: str) -> VersionedTable:
 
 def _batches(spark: SparkSession, rollup_root: str, after: int | None) -> DataFrame:
     # Reading the root discovers batch_id= folders; the filter prunes older ones unread.
-    batches = spark.read.schema(_ROLLUP_WITH_BATCH).parquet(rollup_root)
+    try:
+        batches = spark.read.schema(_ROLLUP_WITH_BATCH).parquet(rollup_root)
+    except AnalysisException:  # the stream has not committed a batch yet
+        batches = spark.createDataFrame([], _ROLLUP_WITH_BATCH)
     return batches if after is None else batches.where(F.col("batch_id") > F.lit(after))
 
 

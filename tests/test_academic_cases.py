@@ -80,6 +80,7 @@ def test_order_of_dedup_and_filter(spark):
 
 
 def test_grade_and_time_typing(spark):
+    # Made-up rows for the test, with deliberately malformed grades and times.
     raw = _grades(
         spark,
         [

@@ -76,3 +76,11 @@ def test_ingest_batch_replay_lands_each_message_once(spark):
     assert landed.count() + quarantined.count() == messages.count()
     assert landed.select("topic_partition", "msg_offset").distinct().count() == landed.count()
     assert quarantined.where("valid").count() == 0
+
+
+def test_readers_before_the_first_batch(spark):
+    from campusflow.streaming import features as fs
+
+    root = tempfile.mkdtemp(prefix="campusflow-empty-")
+    assert events.read_rollup(spark, f"{root}/rollup").count() == 0
+    assert fs.read_online(spark, f"{root}/store").count() == 0
