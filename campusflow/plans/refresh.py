@@ -4,7 +4,9 @@
    the run - nothing downstream is built from a broken landing);
 2. validate the newest landed grades day (reported, never blocking);
 3. rebuild silver grades and silver attendance over all landed days;
-4. compute and overwrite the gold student features;
+4. compute and overwrite the gold student features, and add the snapshot to
+   the dated history (``gold/student_features_daily``, the table the backfill
+   writes) so point-in-time retrieval gains one day;
 5. hold the gold table to its contract (reported, never blocking).
 
 Every step replaces what it owns - landed days, whole silver tables, the gold
@@ -54,6 +56,7 @@ def daily_refresh(
         academic.student_features(silver_grades.read(), silver_attendance.read(), as_of), gold
     )
     written = gold.read()
+    academic.write_backfill(written, f"{root}/gold/student_features_daily")
     quality.record_report(
         quality.student_features_contract(written, roster, as_of), f"{root}/quality/student_features_contract"
     )

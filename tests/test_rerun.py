@@ -59,3 +59,16 @@ def test_landed_file_report_flags_missing_days(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, 29),), (dt.date(2024, 1, 30),), (dt.date(2024, 2, 2),)], "dt date")
     report = {r.dt: (r.files > 0, r.success) for r in ingestion.landed_file_report(spark, f"{raw}/grades", days).collect()}
     assert report == {dt.date(2024, 1, 29): (True, True), dt.date(2024, 1, 30): (True, True), dt.date(2024, 2, 2): (False, False)}
+
+
+def test_daily_refresh_adds_its_snapshot_to_the_history(spark):
+    root = data_root("odd")
+    warehouse = tempfile.mkdtemp(prefix="campusflow-wh-")
+    overwrite_partitions(read_input(spark, root, "lms_grades"), f"{warehouse}/raw/grades", ["dt"])
+    overwrite_partitions(read_input(spark, root, "lms_attendance"), f"{warehouse}/raw/attendance", ["dt"])
+    args = (read_input(spark, root, "lms_responses"), warehouse, read_input(spark, root, "student_roster"))
+    gold = refresh.daily_refresh(spark, *args)
+    refresh.daily_refresh(spark, *args)
+    history = spark.read.schema(schemas.STUDENT_FEATURES).parquet(f"{warehouse}/gold/student_features_daily")
+    assert history.count() == gold.count()
+    assert history.select("event_ts").distinct().count() == 1
