@@ -35,6 +35,21 @@ DECODED_COLUMNS = [
 ]
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source (batch or stream) as broker messages of the event topic.
+
+    Kafka's binary ``key`` and ``value`` are read as UTF-8 text; ``partition``,
+    ``offset`` and the broker ``timestamp`` keep their meaning.
+    """
+    return records.select(
+        F.col("partition").cast("int").alias("topic_partition"),
+        F.col("offset").cast("bigint").alias("msg_offset"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("payload"),
+        F.col("timestamp").cast("timestamp").alias("broker_ts"),
+    )
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """One typed row per message, malformed payloads kept visible.
 

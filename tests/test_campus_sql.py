@@ -66,3 +66,21 @@ def test_encode_round_trip(spark):
     back = campus.decode_events(as_messages).select(*cols)
     assert back.exceptAll(events.select(*cols)).count() == 0
     assert events.select(*cols).exceptAll(back).count() == 0
+
+
+def test_kafka_records_decode_like_topic_rows(spark):
+    from campusflow.sources.messages import from_kafka
+
+    topic = read_input(spark, data_root("odd"), "event_messages")
+    kafka = topic.select(
+        F.col("msg_key").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        F.lit("campus.events.v1").alias("topic"),
+        F.col("topic_partition").alias("partition"),
+        F.col("msg_offset").alias("offset"),
+        F.col("broker_ts").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    direct = campus.decode_events(topic)
+    via_kafka = campus.decode_events(from_kafka(kafka))
+    assert via_kafka.exceptAll(direct).count() == 0 and direct.exceptAll(via_kafka).count() == 0
