@@ -337,6 +337,32 @@ def late_submissions(
     )
 
 
+def coursework_stats(
+    assignments: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = WINDOW_30D
+) -> DataFrame:
+    """Per student with work: the submission rate of work due by ``as_of`` and the late count.
+
+    One aggregation over the work items gives both product-sheet metrics; the
+    rate is NULL for a student with nothing due yet.
+    """
+    now = instant(as_of)
+    first, due = F.col("first_submitted_at"), F.col("due_at")
+    is_due = due <= now
+    late = (first > due) & since(first, as_of, span)
+    stats = work_items(assignments).groupBy("student_id").agg(
+        F.count_if(is_due).alias("_due"),
+        F.count_if(is_due & (first <= now)).alias("_submitted"),
+        F.count_if(late).cast("int").alias("late_submissions_count_30d"),
+    )
+    return stats.select(
+        "student_id",
+        F.when(F.col("_due") > 0, F.col("_submitted").cast("double") / F.col("_due")).alias(
+            "assignments_submitted_rate"
+        ),
+        "late_submissions_count_30d",
+    )
+
+
 def extended_student_features(
     silver: DataFrame,
     attendance: DataFrame,
@@ -346,15 +372,15 @@ def extended_student_features(
 ) -> DataFrame:
     """The product sheet's gold version: semester average, attendance, submissions, late work, risk.
 
-    The four per-student aggregates are merged with one shuffle (see
-    ``merge_by_key``); rows with a NULL student id are left out.
+    The per-student aggregates (semester grades, attendance, coursework) are
+    merged with one shuffle (see ``merge_by_key``); rows with a NULL student id
+    are left out.
     """
     merged = merge_by_key(
         [
             semester_average(silver, *semester).select("student_id", "avg_grade_last_semester"),
             attendance_rate(attendance, as_of),
-            submission_rate(assignments, as_of).select("student_id", "assignments_submitted_rate"),
-            late_submissions(assignments, as_of),
+            coursework_stats(assignments, as_of),
         ],
         "student_id",
     )
