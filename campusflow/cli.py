@@ -33,6 +33,7 @@ JOBS = {
     "submission_rate": academic.run_submission_rate,
     "late_submissions_30d": academic.run_late_submissions_30d,
     "extended_student_features": academic.run_extended_student_features,
+    "attendance_by_course_30d": academic.run_attendance_by_course_30d,
     "decode_event_messages": campus.run_decode_event_messages,
     "encode_campus_events": campus.run_encode_campus_events,
     "event_window_counts": campus.run_event_window_counts,

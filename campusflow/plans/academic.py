@@ -20,7 +20,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.scoring import dropout_risk
+from campusflow.functions.scoring import LOW_ATTENDANCE_THRESHOLD, dropout_risk
 from campusflow.functions.timestamps import (
     DEFAULT_AS_OF,
     instant,
@@ -162,6 +162,33 @@ def attendance_rate(
     )
 
 
+def attendance_by_course(
+    attendance: DataFrame, as_of: datetime = DEFAULT_AS_OF, span: timedelta = WINDOW_30D
+) -> DataFrame:
+    """Per course: marks, attendance rate, students and students below the attendance threshold.
+
+    Counted marks are those since ``as_of - span``; a student's own rate in the
+    course decides whether they are below ``LOW_ATTENDANCE_THRESHOLD`` (a NULL
+    rate is not below).  Marks are first reduced per (course, student), so a
+    very large course is combined on the map side.  NULL courses form one group.
+    """
+    recent = attendance.where(since("session_dt", as_of, span) & _date_bound("event_date", as_of, span))
+    per_student = recent.groupBy("course_id", "student_id").agg(
+        F.count(F.lit(1)).alias("_marks"),
+        F.sum(F.col("attended").cast("int")).alias("_attended"),
+        F.count("attended").alias("_known"),
+    )
+    own_rate = F.try_divide(F.col("_attended"), F.col("_known"))
+    return per_student.groupBy("course_id").agg(
+        F.sum("_marks").alias("marks"),
+        F.try_divide(F.sum("_attended"), F.sum("_known")).alias("attendance_rate_30d"),
+        F.count("student_id").alias("students"),
+        F.count_if(F.col("student_id").isNotNull() & (own_rate < LOW_ATTENDANCE_THRESHOLD)).alias(
+            "students_below_threshold"
+        ),
+    )
+
+
 def student_features(
     silver: DataFrame, attendance: DataFrame, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -494,6 +521,11 @@ def run_attendance_rate_30d(spark: SparkSession, root: str, as_of: datetime = DE
     return attendance_rate(silver_attendance(_attendance(spark, root)), as_of)
 
 
+def run_attendance_by_course_30d(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    use_utc(spark)
+    return attendance_by_course(silver_attendance(_attendance(spark, root)), as_of)
+
+
 def compute_student_features(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The gold snapshot computed from the raw tables under ``root`` (no write)."""
     use_utc(spark)

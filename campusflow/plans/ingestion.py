@@ -165,10 +165,9 @@ def landed_file_report(spark: SparkSession, table_path: str, days: DataFrame) ->
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .load(table_path)
-        .select(
-            F.to_date(F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1)).alias("dt"),
-            "length",
-        )
+        .select(F.regexp_extract("path", r"dt=(\d{4}-\d{2}-\d{2})", 1).alias("_day"), "length")
+        # A file outside any dt= folder has no day and belongs to no expected day.
+        .select(F.when(F.col("_day") != "", F.col("_day").try_cast("date")).alias("dt"), "length")
     )
     per_day = files.groupBy("dt").agg(
         F.count(F.lit(1)).alias("files"), F.count_if(F.col("length") > 0).alias("non_empty")

@@ -3,6 +3,7 @@
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusflow.plans import academic
 
@@ -114,3 +115,11 @@ def test_backfill_day_equals_snapshot_with_upper_bound(spark):
         academic.silver_grades(grades), academic.silver_attendance(attendance), day, day
     ).collect()
     assert [(r.avg_grade_last_30d, r.grades_count_30d, r.attendance_rate_30d) for r in hist] == [(2.5, 2, None)]
+
+
+def test_attendance_by_course_with_only_unknown_marks(spark):
+    attendance = _attendance(spark, [("s1", None, IN_WINDOW), ("s1", None, IN_WINDOW), ("s2", True, IN_WINDOW)])
+    attendance = attendance.withColumn("course_id", F.when(F.col("student_id") == "s1", "A").otherwise("B"))
+    out = academic.attendance_by_course(academic.silver_attendance(attendance), AS_OF)
+    got = {r.course_id: (r.marks, r.attendance_rate_30d, r.students, r.students_below_threshold) for r in out.collect()}
+    assert got == {"A": (2, None, 1, 0), "B": (1, 1.0, 1, 0)}
