@@ -453,19 +453,40 @@ def student_training_rows(roster: DataFrame, times: Sequence[datetime] = STUDENT
     )
 
 
-def _student_history(spark: SparkSession, root: str) -> DataFrame:
-    return academic.student_feature_view(academic.compute_feature_backfill(spark, root))
+def _midnight_on_or_after(t: datetime) -> datetime:
+    day = t.replace(hour=0, minute=0, second=0, microsecond=0)
+    return day if day == t else day + timedelta(days=1)
+
+
+def _student_history(spark: SparkSession, root: str, earliest: datetime, latest: datetime) -> DataFrame:
+    """Daily gold snapshots, served types, limited to the snapshot days in ``[earliest, latest]``.
+
+    Only snapshots a lookup can match are built (clamped to the backfill's own
+    range), so a week of training rows needs nine snapshots, not thirty.
+    """
+    first = max(academic.BACKFILL_FIRST_DAY, _midnight_on_or_after(earliest))
+    last = min(academic.BACKFILL_LAST_DAY, latest.replace(hour=0, minute=0, second=0, microsecond=0))
+    use_utc(spark)
+    history = academic.feature_backfill(
+        academic.silver_grades(read_input(spark, root, "lms_grades")),
+        academic.silver_attendance(read_input(spark, root, "lms_attendance")),
+        first,
+        last,
+    )
+    return academic.student_feature_view(history)
 
 
 def run_student_historical_features(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     rows = student_training_rows(read_input(spark, root, "student_roster"))
-    return historical_features(rows, STUDENT_FEATURES_V1, _student_history(spark, root), entity_ts="entity_ts")
+    history = _student_history(
+        spark, root, min(STUDENT_TRAINING_DAYS) - STUDENT_FEATURES_V1.ttl, max(STUDENT_TRAINING_DAYS)
+    )
+    return historical_features(rows, STUDENT_FEATURES_V1, history, entity_ts="entity_ts")
 
 
 def run_student_scoring_features(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     use_utc(spark)
     active = read_input(spark, root, "student_roster").where(F.col("active")).select("student_id")
-    return scoring_features(
-        active, STUDENT_FEATURES_V1, _student_history(spark, root), as_of, feature_ts_alias="feature_ts"
-    )
+    history = _student_history(spark, root, as_of - STUDENT_FEATURES_V1.ttl, as_of)
+    return scoring_features(active, STUDENT_FEATURES_V1, history, as_of, feature_ts_alias="feature_ts")
