@@ -33,7 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -42,10 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder (HDFS, S3, ...) before running campusflow jobs"
         )
-    folder = tempfile.mkdtemp(prefix="campusflow-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    # spark.checkpoint.dir cannot be changed on a running session; the context's
+    # checkpoint directory can, and later calls find it there.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="campusflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
