@@ -44,3 +44,18 @@ def test_cluster_session_without_setting_is_refused():
 
 def test_configured_folder_is_used(spark):
     assert session.shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_configured_folder_without_a_local_context():
+    class Configured(_Conf):
+        def get(self, key, default=None):
+            return "hdfs:///shared/campus/"
+
+    class Remote:
+        conf = Configured()
+
+        @property
+        def sparkContext(self):
+            raise RuntimeError("no local context")
+
+    assert session.shared_dir(Remote()) == "hdfs:///shared/campus"
