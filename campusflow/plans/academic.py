@@ -442,13 +442,20 @@ def write_silver_grades(raw: DataFrame, table: VersionedTable) -> dict[str, int]
     """Replace the whole silver grades table (new version, partitioned by ``event_date``).
 
     Raw and silver row counts are observed during the write itself, so the
-    raw input is scanned once.
+    raw input is scanned once, and appended to ``<table>/_stage_counts`` with
+    the version they belong to.
     """
     raw_obs, silver_obs = Observation("raw_grades"), Observation("silver_grades")
     counted_raw = raw.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     silver = silver_grades(counted_raw).observe(silver_obs, F.count(F.lit(1)).alias("rows"))
-    table.commit(silver, partition_by=("event_date",))
-    return {"raw": raw_obs.get["rows"], "silver": silver_obs.get["rows"]}
+    version = table.commit(silver, partition_by=("event_date",))
+    counts = {"raw": raw_obs.get["rows"], "silver": silver_obs.get["rows"]}
+    log = table.spark.createDataFrame(
+        [(stage, n, version.version) for stage, n in counts.items()],
+        "stage STRING, row_count BIGINT, version BIGINT",
+    )
+    log.coalesce(1).write.mode("append").parquet(f"{table.root}/_stage_counts")
+    return counts
 
 
 def write_silver_attendance(raw: DataFrame, table: VersionedTable) -> None:

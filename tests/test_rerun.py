@@ -72,3 +72,14 @@ def test_daily_refresh_adds_its_snapshot_to_the_history(spark):
     history = spark.read.schema(schemas.STUDENT_FEATURES).parquet(f"{warehouse}/gold/student_features_daily")
     assert history.count() == gold.count()
     assert history.select("event_ts").distinct().count() == 1
+
+
+def test_silver_rebuild_records_its_stage_counts(spark):
+    from campusflow.plans import academic
+
+    table = academic.silver_grades_table(spark, tempfile.mkdtemp(prefix="campusflow-silver-"))
+    raw = read_input(spark, data_root("odd"), "lms_grades")
+    counts = academic.write_silver_grades(raw, table)
+    assert counts["raw"] == raw.count() and counts["silver"] == table.read().count()
+    logged = {r.stage: r.row_count for r in spark.read.parquet(f"{table.root}/_stage_counts").collect()}
+    assert logged == counts
