@@ -84,3 +84,20 @@ def test_readers_before_the_first_batch(spark):
     root = tempfile.mkdtemp(prefix="campusflow-empty-")
     assert events.read_rollup(spark, f"{root}/rollup").count() == 0
     assert fs.read_online(spark, f"{root}/store").count() == 0
+
+
+def test_dashboards_read_the_landed_event_table(spark):
+    from pyspark.sql import functions as F
+
+    from campusflow.plans import campus
+    from campusflow.sources.tables import read_input
+    from tests.conftest import data_root
+
+    messages = read_input(spark, data_root("sf0.01"), "event_messages")
+    root = tempfile.mkdtemp(prefix="campusflow-ingest-")
+    events.write_ingest_batch(f"{root}/events", f"{root}/quarantine")(messages, 0)
+    landed = events.read_events(spark, f"{root}/events").where("event_date >= '2024-01-27'")
+    direct = campus.valid_events(messages).where(F.to_date("event_ts") >= F.lit("2024-01-27").cast("date"))
+    got = campus.room_visitors_approx(landed).orderBy("room_id", "day").collect()
+    want = campus.room_visitors_approx(direct).orderBy("room_id", "day").collect()
+    assert got == want and len(got) > 0
