@@ -88,21 +88,21 @@ def _flips(bits: int, most: int) -> np.ndarray:
     return np.array([sum(1 << i for i in c) for c in chosen], dtype=np.uint64)
 
 
-def _meeting(owners: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _meeting(owners: list[np.ndarray], bits: int, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of fingerprints that have a variant in common, within one range of variants.
 
     ``owners[r]`` holds those that may still change up to ``r`` of their lowest
     ``bits``: their values in the first row, their numbers in the second.  A
     range with too many variants is halved by its next bit.
     """
-    if sum(x.shape[1] * len(_flips(bits, r)) for r, x in enumerate(owners)) > VARIANTS_AT_ONCE and bits > 1:
+    if sum(x.shape[1] * len(_flips(bits, r)) for r, x in enumerate(owners)) > at_once and bits > 1:
         bits -= 1
         flip = np.array([[1 << bits], [0]], dtype=np.uint64)
         ones = [(x[0] >> np.uint64(bits)) & np.uint64(1) == 1 for x in owners]
         for side in (False, True):
             inside = [x[:, one == side] for x, one in zip(owners, ones)]
             moved = [x[:, one != side] ^ flip for x, one in zip(owners, ones)][1:]
-            yield from _meeting([np.hstack(pair) for pair in zip(inside, moved)] + inside[-1:], bits)
+            yield from _meeting([np.hstack(pair) for pair in zip(inside, moved)] + inside[-1:], bits, at_once)
         return
     variants = np.concatenate([(x[0][:, None] ^ _flips(bits, r)).ravel() for r, x in enumerate(owners)])
     owner = np.concatenate([np.repeat(x[1], len(_flips(bits, r))) for r, x in enumerate(owners)])
@@ -125,12 +125,12 @@ def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             labels = labels[labels]
 
 
-def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, at_once: int = VARIANTS_AT_ONCE) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints at most ``max_distance`` bits apart.
 
     ``distinct`` has one column of distinct fingerprints.  The links of one
     range of variants form stars, so their number stays below that of the
-    fingerprints the range received.
+    fingerprints the range received.  A task spells out ``at_once`` variants at a time.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even: owners of one variant could otherwise be too far apart")
@@ -147,7 +147,7 @@ def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
         values = (fps & np.uint64((1 << low) - 1)) | (place << np.uint64(low))
         numbered = np.vstack([values, np.arange(len(fps), dtype=np.uint64)])
         labels = np.arange(len(fps))
-        for a, b in _meeting([numbered[:, left == r] for r in range(half + 1)], low):
+        for a, b in _meeting([numbered[:, left == r] for r in range(half + 1)], low, at_once):
             near = np.bitwise_count(fps[a] ^ fps[b]) <= max_distance
             labels = _joined(labels, a[near].astype(int), b[near].astype(int))
         other = np.flatnonzero(labels != np.arange(len(fps)))

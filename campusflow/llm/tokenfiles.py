@@ -29,7 +29,8 @@ from tokenizers import Tokenizer
 from campusflow.llm import eliasfano
 from campusflow.llm.bpe import PieceCode
 from campusflow.llm.eliasfano import EliasFano
-from campusflow.llm.storage import read_corpus, run_dir, stored
+from campusflow.llm.storage import read_corpus, stored
+from campusflow.session import run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2

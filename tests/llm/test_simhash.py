@@ -53,8 +53,7 @@ def test_groups_equal_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in got} == _groups(values, 4)
 
 
-def test_links_reach_every_near_fingerprint(spark, monkeypatch):
-    monkeypatch.setattr("campusflow.llm.simhash.VARIANTS_AT_ONCE", 3000)
+def test_links_reach_every_near_fingerprint(spark):
     rng = random.Random(3)
     values = [rng.getrandbits(64) for _ in range(40)]
     for v in values[:20]:
@@ -62,7 +61,7 @@ def test_links_reach_every_near_fingerprint(spark, monkeypatch):
             values.append(v ^ sum(1 << b for b in rng.sample(range(64), n)))
     numbered = dict(enumerate(sorted(set(values))))
     signed = {v - (1 << 64) if v >> 63 else v: k for k, v in numbered.items()}
-    found = links(spark.createDataFrame([(v,) for v in signed], "fp long")).collect()
+    found = links(spark.createDataFrame([(v,) for v in signed], "fp long"), at_once=3000).collect()
     root = _groups(numbered, 4)
     joined = {k: k for k in numbered}
     for _ in numbered:
