@@ -131,7 +131,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    holding = stored(leaks(docs, benchmark).select("doc_id").distinct(), "documents-with-items")
+    return docs.join(broadcast_if_small(holding), "doc_id", "left_anti").select(*docs.columns)
 
 
 def run_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -156,9 +156,9 @@ def run_personal_data(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-        for kind in PATTERN_KINDS
-    ]
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in PATTERN_KINDS]
     base = F.filter("spans", lambda s: s.kind.isin(*PATTERN_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))

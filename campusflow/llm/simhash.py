@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from campusflow.llm.components import components
 from campusflow.llm.storage import read_corpus, schema_like, stored, utf8
+from campusflow.operators.sizing import broadcast_if_small
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -185,10 +186,19 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with only the document of least id from every group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with only the document of least id from every group of near duplicates.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    """
+    groups = stored(near_duplicates(docs, shingle_words, max_distance).select("doc_id", "component_id"), "groups")
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    left = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    single, again = (left.join(repeated, "doc_id", how).select(*docs.columns) for how in ("left_anti", "left_semi"))
+    return single.unionByName(again.dropDuplicates(["doc_id"]))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -77,5 +77,7 @@ def test_repeated_rows_and_empty_table(spark):
     assert near_duplicates(empty).collect() == []
     twice = spark.createDataFrame([(7, "a b c d e", "x"), (7, "a b c d e", "x"), (9, "A b c d e", "y")], SCHEMA)
     assert [r.component_id for r in near_duplicates(twice).collect()] == [7, 7, 7]
-    assert {r.doc_id for r in one_of_each(twice).collect()} == {7}
-    assert one_of_each(twice).columns == ["doc_id", "text", "fp"]
+    nameless = spark.createDataFrame([(None, "a b c d e", None)], SCHEMA)
+    left = one_of_each(twice.unionByName(nameless))
+    assert left.columns == ["doc_id", "text", "fp"]
+    assert {r.doc_id for r in left.collect()} == {7, None} and left.count() == 2
