@@ -12,8 +12,10 @@ wherever it stands:
   core that occurs once in the corpus settles its phrase, and only cores that
   occur again go on to the dictionary of distinct phrases.
 * A phrase found twice is repeated from end to end.  Where different phrases
-  share a core - at the edges of a repeated passage - their strings are compared
-  one by one, once for each distinct phrase rather than for each occurrence.
+  share a core - at the edges of a repeated passage - they are cut into parts of
+  at most ``PART`` strings, once for each distinct phrase rather than for each
+  occurrence.  Parts have cores of their own and are settled in the same way; the
+  few that remain are cut into single strings.
 
 Strings are compared by 128 bits of hash (their core's and their own).  Only
 hashes and positions are shuffled, until the texts meet the spans to remove.
@@ -21,23 +23,30 @@ hashes and positions are shuffled, until the texts meet the spans to remove.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.rolling import RollingHash, least_in_windows
 from campusflow.llm.storage import read_corpus, schema_like, stored, utf8
+from campusflow.operators.sizing import broadcast_if_small
 
 LENGTH = 400
 WINDOW = 256
 TRIGGER = 12
+PART = 16
 SLICE = 1 << 20
 
+# Documents that take part in a step are picked by a broadcast of their keys up to this number.
+PICKED_DOCUMENTS = 2_000_000
+
 _KEY = ["doc_id", "sum"]
+_MIX = 0xD6E8FEB86659FD93  # any odd number
+_PHRASE = "first int, last int, trigger int, core long, phrase long, n int"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -54,7 +63,7 @@ def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _phrases(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First and last start, core hash and full hash of every phrase of a slice.
+    """First and last start, trigger, core hash and full hash of every phrase of a slice.
 
     ``ends`` holds, for each starting point, where its document ends.
     """
@@ -65,16 +74,16 @@ def _phrases(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     trigger = (least_in_windows(keys, WINDOW) & mask).astype(np.int64)[: len(ends)]
     at = np.flatnonzero(np.arange(len(trigger)) + length <= ends[: len(trigger)])
     if not len(at):
-        return (at,) * 4
+        return (at,) * 5
     named = trigger[at]
     new = np.flatnonzero((np.diff(named) != 0) | (np.diff(at) != 1) | (np.diff(ends[at]) != 0)) + 1
     first, last = at[np.concatenate([[0], new])], at[np.concatenate([new, [len(at)]]) - 1]
     core = trigger[first]
-    return first, last, rolled.between(core, core + length - WINDOW + 1), rolled.between(first, last + length)
+    return first, last, core, rolled.between(core, core + length - WINDOW + 1), rolled.between(first, last + length)
 
 
 def parse(keyed: DataFrame, length: int) -> DataFrame:
-    """The phrases of every document: ``first`` and ``last`` start, ``core``, ``phrase`` and its count ``n``.
+    """The phrases of every document: ``first`` and ``last`` start, ``trigger``, ``core``, ``phrase`` and count ``n``.
 
     A phrase that recurs within a slice of one document, as in text of a short
     period, is one row with ``n`` = 2; its other occurrences come as merged
@@ -89,7 +98,7 @@ def parse(keyed: DataFrame, length: int) -> DataFrame:
                 doc = np.searchsorted(offsets, np.arange(start, stop), side="right") - 1
                 piece = data[start : min(stop + length + WINDOW, int(offsets[-1]))]
                 piece = np.concatenate([piece, np.zeros(WINDOW + TRIGGER, dtype=np.uint8)])
-                first, last, core, phrase = _phrases(piece, offsets[doc + 1] - start, length)
+                first, last, trigger, core, phrase = _phrases(piece, offsets[doc + 1] - start, length)
                 if not len(first):
                     continue
                 row, n = doc[first], np.ones(len(first), dtype=np.int32)
@@ -100,7 +109,7 @@ def parse(keyed: DataFrame, length: int) -> DataFrame:
                 # Merge neighbouring stretches that are repeats of earlier ones.
                 open_ = again & ~np.concatenate([[False], again[:-1] & (row[1:] == row[:-1])])
                 close = again & ~np.concatenate([again[1:] & (row[1:] == row[:-1]), [False]])
-                first, last = first + start - offsets[row], last + start - offsets[row]
+                first, last, trigger = (x + start - offsets[row] for x in (first, last, trigger))
                 for rows, a, b, hashes in (
                     (np.flatnonzero(~again), first[~again], last[~again], True),
                     (np.flatnonzero(open_), first[open_], last[close], False),
@@ -109,52 +118,87 @@ def parse(keyed: DataFrame, length: int) -> DataFrame:
                     values = [core[rows].view(np.int64), phrase[rows].view(np.int64)]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").take(key), batch.column("sum").take(key)]
-                        + [pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32))]
+                        + [pa.array(x.astype(np.int32)) for x in (a, b, trigger[rows])]
                         + [pa.array(v) if hashes else pa.nulls(len(rows), pa.int64()) for v in values]
                         + [pa.array(n[rows] if hashes else np.full(len(rows), 2, dtype=np.int32))],
-                        [*_KEY, "first", "last", "core", "phrase", "n"],
+                        [*_KEY, "first", "last", "trigger", "core", "phrase", "n"],
                     )
 
-    added = "first int, last int, core long, phrase long, n int"
-    return keyed.mapInArrow(mapped, schema_like(keyed, _KEY, added))
+    return keyed.mapInArrow(mapped, schema_like(keyed, _KEY, _PHRASE))
+
 
+def _parts(keyed: DataFrame, phrases: DataFrame, length: int, width: int) -> DataFrame:
+    """``phrases`` cut into parts of at most ``width`` strings, in the same form.
 
-def _strings(keyed: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
-    """Hash of every string of ``phrases``: ``core``, ``string``, and the phrase it is from."""
-    wanted = phrases.groupBy(*_KEY).agg(F.collect_list(F.struct("first", "last", "core", "n")).alias("phrases"))
+    Cuts are counted from the trigger, so equal strings land in equal parts.
+    """
+    fields = F.struct("first", "last", "trigger", "core", "n")
+    wanted = phrases.groupBy(*_KEY).agg(F.collect_list(fields).alias("phrases"))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 data = np.frombuffer(batch.column("text")[i].as_py(), dtype=np.uint8)
                 found = batch.column("phrases")[i].values
-                first, last, core, n = (found.field(k).to_numpy() for k in range(4))
+                first, last, trigger, core, n = (found.field(k).to_numpy() for k in range(5))
                 for begin in range(0, len(data), SLICE):
                     mine = np.flatnonzero((first >= begin) & (first < begin + SLICE))
                     if not len(mine):
                         continue
-                    rolled = RollingHash(data[begin : begin + SLICE + WINDOW + length])
-                    size = (last - first + 1)[mine]
-                    owner = np.repeat(mine, size)
-                    step = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-                    at = first[owner] + step - begin
+                    rolled = RollingHash(data[begin : begin + SLICE + 2 * WINDOW + length])
+                    least = (trigger - last)[mine] // width
+                    count = (trigger - first)[mine] // width - least + 1
+                    owner = np.repeat(mine, count)
+                    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(least, count)
+                    # Strings of a part start from ``low`` to ``high`` and share what lies between the last start and the first end.
+                    high = trigger[owner] - place * width
+                    low = high - width + 1
+                    a, b = np.maximum(low, first[owner]), np.minimum(high, last[owner])
+                    inner = rolled.between(high - begin, low + length - begin) * np.uint64(_MIX) ^ core[owner].view(np.uint64)
+                    whole = rolled.between(a - begin, b + length - begin)
                     key = pa.array(np.full(len(owner), i))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").take(key), batch.column("sum").take(key)]
-                        + [pa.array(first[owner]), pa.array((at + begin).astype(np.int32)), pa.array(core[owner])]
-                        + [pa.array(rolled.between(at, at + length).view(np.int64)), pa.array(n[owner])],
-                        [*_KEY, "first", "at", "core", "string", "n"],
+                        + [pa.array(x.astype(np.int32)) for x in (a, b, trigger[owner])]
+                        + [pa.array(x.view(np.int64)) for x in (inner, whole)]
+                        + [pa.array(n[owner])],
+                        [*_KEY, "first", "last", "trigger", "core", "phrase", "n"],
                     )
 
-    schema = schema_like(keyed, _KEY, "first int, at int, core long, string long, n int")
-    return _with_text(keyed, wanted, "inner").mapInArrow(mapped, schema)
+    named = _picked(keyed, wanted.select(*_KEY), "left_semi")
+    return _with_text(named, wanted, "inner").mapInArrow(mapped, schema_like(phrases, _KEY, _PHRASE))
 
 
-def _with_text(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``keyed`` with the remaining column of ``found``; a missing doc_id matches a missing one."""
-    named = found.withColumnsRenamed({k: f"own_{k}" for k in _KEY})
+def _named(found: DataFrame) -> tuple[DataFrame, Column]:
+    """``found`` with its keys renamed, and the condition that they match; a missing doc_id matches a missing one."""
     match = F.col("doc_id").eqNullSafe(F.col("own_doc_id")) & (F.col("sum") == F.col("own_sum"))
-    return keyed.join(named, match, how).drop("own_doc_id", "own_sum")
+    return found.withColumnsRenamed({k: f"own_{k}" for k in _KEY}), match
+
+
+def _with_text(keyed: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``keyed`` with the remaining column of ``found``."""
+    return keyed.join(*_named(found), how).drop("own_doc_id", "own_sum")
+
+
+def _picked(keyed: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The documents among ``keys`` (``left_semi``) or the others (``left_anti``), without a shuffle of texts if it can be."""
+    named, match = _named(stored(keys.distinct(), "document-keys"))
+    return keyed.join(broadcast_if_small(named, PICKED_DOCUMENTS), match, how)
+
+
+def _settled(phrases: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Stretches of ``phrases`` known to be repeated, and the distinct phrases that must be cut to tell."""
+    cores = phrases.groupBy("core").agg(
+        F.sum("n").alias("total"), (F.min("phrase") != F.max("phrase")).alias("mixed")
+    )
+    shared = stored(cores.where("total > 1").select("core", "mixed"), "shared-cores")
+    found = stored(phrases.join(shared, "core"), "shared-phrases")
+    one = F.min(F.struct(*_KEY, "first", "last", "trigger")).alias("one")
+    distinct = found.where("mixed").groupBy("core", "phrase").agg(F.sum("n").cast("int").alias("n"), one)
+    dictionary = stored(distinct.select("one.*", "core", "phrase", "n"), "phrase-dictionary")
+    again = dictionary.where("n > 1").select("core", "phrase")
+    spans = [found.where("NOT mixed"), found.where("mixed").join(again, ["core", "phrase"])]
+    return [s.select(*_KEY, "first", "last") for s in spans], dictionary
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -164,30 +208,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     keyed = _keyed(docs)
     phrases = stored(parse(keyed, length), "phrases")
-    cores = phrases.where("core IS NOT NULL").groupBy("core").agg(
-        F.sum("n").alias("total"), (F.min("phrase") != F.max("phrase")).alias("mixed")
-    )
-    shared = stored(cores.where("total > 1").select("core", "mixed"), "shared-cores")
-    found = stored(phrases.join(shared, "core"), "shared-phrases")
-    dictionary = stored(
-        found.where("mixed")
-        .groupBy("core", "phrase")
-        .agg(F.sum("n").cast("int").alias("n"), F.min(F.struct(*_KEY, "first", "last")).alias("one"))
-        .select("core", "phrase", "n", "one.*"),
-        "phrase-dictionary",
-    )
-    whole = dictionary.where("n > 1").select("core", "phrase")
-    strings = stored(_strings(keyed, dictionary, length), "strings")
-    again = stored(strings.groupBy("core", "string").count().where("count > 1").drop("count"), "repeated-strings")
-    edges = strings.where("n = 1").join(again, ["core", "string"]).groupBy(*_KEY, "first")
-    spans = [
-        phrases.where("core IS NULL").select(*_KEY, "first", "last"),
-        found.where("NOT mixed").select(*_KEY, "first", "last"),
-        found.where("mixed").join(whole, ["core", "phrase"]).select(*_KEY, "first", "last"),
-        # The strings of one phrase start closer together than they are long, so what lies between is covered.
-        edges.agg(F.min("at").alias("low"), F.max("at").alias("last")).select(*_KEY, F.col("low").alias("first"), "last"),
-    ]
-    every = spans[0].unionByName(spans[1]).unionByName(spans[2]).unionByName(spans[3])
+    spans = [phrases.where("core IS NULL").select(*_KEY, "first", "last")]
+    phrases = phrases.where("core IS NOT NULL")
+    for width in (PART, 1):
+        known, open_ = _settled(phrases)
+        spans += known
+        phrases = stored(_parts(keyed, open_, length, width), "phrase-parts")
+    spans += _settled(phrases)[0]
+    every = reduce(DataFrame.unionByName, spans)
     return every.select(*_KEY, F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
 
 
@@ -199,13 +227,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     more in them go entirely.
     """
     spans = repeated_spans(docs, length).groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = stored(spans, "repeated-spans")
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
             for text, found in zip(batch.column("text"), batch.column("spans")):
                 text, merged = text.as_py(), []
-                if found.is_valid:
+                if len(found):
                     pairs = np.sort(np.stack([found.values.field(0), found.values.field(1)], axis=1).astype(np.int64), 0)
                     # With starts and stops sorted apart, a gap opens where a start exceeds the stop before it.
                     gap = np.flatnonzero(pairs[1:, 0] > pairs[:-1, 1])
@@ -219,8 +248,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 ["doc_id", "kept", "n_bytes", "spans"],
             )
 
-    added = "kept binary, n_bytes long, spans array<struct<start: long, stop: long>>"
-    return _with_text(_keyed(docs), spans, "left").mapInArrow(mapped, schema_like(docs, ["doc_id"], added))
+    schema = schema_like(docs, ["doc_id"], "kept binary, n_bytes long, spans array<struct<start: long, stop: long>>")
+    keyed = _keyed(docs)
+    cut = _with_text(_picked(keyed, spans.select(*_KEY), "left_semi"), spans, "inner").mapInArrow(mapped, schema)
+    whole = _picked(keyed, spans.select(*_KEY), "left_anti").select(
+        "doc_id",
+        F.col("text").alias("kept"),
+        F.length("text").cast("long").alias("n_bytes"),
+        F.array().cast(schema["spans"].dataType).alias("spans"),
+    )
+    return cut.unionByName(whole)
 
 
 def run_remove_repeats(spark: SparkSession, root: str) -> DataFrame:
