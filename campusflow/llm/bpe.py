@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -32,7 +33,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 
 # Pieces of at most so many bytes are merged directly; longer ones are halved.
 LEAF = 32
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _NONE = 1 << 40  # above every rank
 
@@ -41,9 +42,15 @@ _PIECES = regex.compile(PATTERN).findall
 _ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 _ASCII_PIECES = re.compile(_ASCII_PATTERN, re.ASCII).findall
 
-_STOPS = frozenset(",.;:!?")
-_LONE_SPACES = re.compile(r"\s | \s|\A | \Z")
-_BEFORE_LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
+# Control characters that mark cuts in a text that has none of them, and parts without a space before them.
+_CUT, _BARE = "\x1f", "\0"
+_MARKS = {
+    ", ": f"{_CUT}{_BARE},{_CUT}",
+    ". ": f"{_CUT}{_BARE}.{_CUT}",
+    ".\n": f"{_CUT}{_BARE}.\n{_CUT}{_BARE}",
+    " ": _CUT,
+}
+_STOPS = frozenset([f"{_BARE},", f"{_BARE}.", f"{_BARE}.\n"])
 
 
 class Remembered(dict):
@@ -60,54 +67,76 @@ class Remembered(dict):
         return ids
 
 
-class SpacedWords(Remembered):
-    """Ids of a space and what follows it up to the next, by the latter.
+class Words(Remembered):
+    """Ids by word: of a space and the word, or without the space if the word starts with ``_BARE``.
 
-    Only plain words are remembered; those with punctuation are put together from
-    their pieces.
+    Only plain words are remembered; others are put together from their pieces.
+    ``doubtful`` tells that a word since ended in a sign that could belong
+    together with one after it.
     """
 
-    def __init__(self, ids: Callable[[str], bytes], pieces: Remembered):
-        super().__init__(lambda word: ids(" " + word))
-        self._pieces = pieces
+    def __init__(self, ids: Callable[[str], bytes]):
+        super().__init__(lambda word: ids(_spaced(word)))
+        self._pieces = Remembered(ids)
+        self.doubtful = False
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha():
+        if word in _STOPS:
+            ids = self[word] = self.plain(_spaced(word))
+            return ids
+        if word.removeprefix(_BARE).isalpha():
             return super().__missing__(word)
-        if word[-1:] in _STOPS and word[:-1].isalpha():
-            return self[word[:-1]] + self._pieces[word[-1]]
-        return b"".join(map(self._pieces.__getitem__, split(" " + word)))
+        self.doubtful |= word != _BARE and not word[-1:].isalnum()
+        return self.plain(_spaced(word))
+
+    def plain(self, text: str) -> bytes:
+        """Ids of any text, piece by piece."""
+        return b"".join(map(self._pieces.__getitem__, split(text)))
 
 
 class PieceCode:
-    """Encodes texts piece by piece with ``ids``, which gives the ids of one match of the split pattern."""
+    """Encodes texts piece by piece with ``ids``, which gives the ids of one match of the split pattern.
+
+    Prose is cut at spaces and at the full stops and commas before them, which
+    takes a few string operations; only texts with other spacing, or with signs
+    next to those, go through the split pattern as a whole.
+    """
 
     def __init__(self, ids: Callable[[str], bytes]):
-        self._pieces = Remembered(ids)
-        self._words = SpacedWords(ids, self._pieces)
+        self._words = Words(ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        first, rest = words(text)
-        return b"".join([*map(self._pieces.__getitem__, split(first)), *map(self._words.__getitem__, rest)])
+        if text[:1].isalnum() and _evenly_spaced(text) and _CUT not in text and _BARE not in text:
+            marked = f"{_BARE}{text[:-1]}{_CUT}{_BARE}." if text[-1:] == "." else _BARE + text
+            for sign, mark in _MARKS.items():
+                marked = marked.replace(sign, mark)
+            self._words.doubtful = False
+            ids = b"".join(map(self._words.__getitem__, marked.split(_CUT)))
+            if not self._words.doubtful:
+                return ids
+        return self._words.plain(text)
 
 
-def split(text: str) -> list[str]:
-    """The matches of the split pattern in ``text``."""
-    return (_ASCII_PIECES if text.isascii() else _PIECES)(text)
+def _evenly_spaced(text: str) -> bool:
+    """Whether white space is only single spaces and line feeds between other characters."""
+    if "  " in text or " \n" in text or "\n " in text or "\n\n" in text:
+        return False
+    return text.replace("\n", "").isprintable()  # no white space but the space is printable
 
 
-def words(text: str) -> tuple[str, list[str]]:
-    """``text`` cut before single spaces: the first part, and the others without that space.
+def _spaced(word: str) -> str:
+    return word[1:] if word[:1] == _BARE else " " + word
 
-    The split pattern always has a boundary before a space between two
-    characters that are no white space.
-    """
-    if _LONE_SPACES.search(text):
-        first, *rest = _BEFORE_LONE_SPACE.split(text)
-        return first, [part[1:] for part in rest]
-    first, *rest = text.split(" ")
-    return first, rest
+
+def packed(ids: list[int]) -> bytes:
+    """``ids`` as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def split(text: str) -> list[str]:
+    """The matches of the split pattern in ``text``."""
+    return (_ASCII_PIECES if text.isascii() else _PIECES)(text)
 
 
 class TreeEncoder:
@@ -116,7 +145,7 @@ class TreeEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
-        self._code = PieceCode(lambda piece: b"".join(ranks[t].to_bytes(4, "little") for t in self.piece(piece.encode())))
+        self._code = PieceCode(lambda piece: packed([ranks[token] for token in self.piece(piece.encode())]))
         self.encode = self._code.encode
 
     def _merged(self, data: bytes) -> list[bytes]:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from campusflow.llm import eliasfano
-from campusflow.llm.bpe import PieceCode
+from campusflow.llm.bpe import PieceCode, packed
 from campusflow.llm.eliasfano import EliasFano
 from campusflow.llm.storage import read_corpus, stored
 from campusflow.session import run_dir
@@ -36,7 +36,7 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 # A file takes documents until it holds this many ids.
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 
 _MAGIC = b"TOKENS1\n"
 _HEAD = np.dtype([("width", "<u4"), ("unnamed", "<u4"), ("least", "<i8")])
@@ -63,7 +63,7 @@ def _encoder(path: str) -> Callable[[str], bytes]:
 
     def ids(piece: str) -> bytes:
         tokens = model.tokenize(piece.encode().decode("latin-1").translate(characters))
-        return b"".join(token.id.to_bytes(4, "little") for token in tokens)
+        return packed([token.id for token in tokens])
 
     return PieceCode(ids).encode
 

@@ -18,11 +18,11 @@ def _ids(text):
     return np.frombuffer(CODE.encode(text), dtype="<u4").tolist()
 
 
-parts = st.sampled_from([" ", "  ", "\n", "\t", "\x1c", "\xa0", "'s", "'", "the", "ing", "Ünïcode", "123", "…", "!!", "漢字", "aaaa", "<|endoftext|>"])
+parts = st.sampled_from([", ", ". ", ".\n", ".", ",", "\0", "\x1f", " ", "  ", "\n", "\t", "\x1c", "\xa0", "'s", "'", "the", "ing", "Ünïcode", "123", "…", "!!", "漢字", "aaaa", "<|endoftext|>"])
 
 
-@settings(max_examples=800, deadline=None)
-@given(st.lists(st.one_of(parts, st.text(max_size=4)), max_size=20).map("".join))
+@settings(max_examples=2500, deadline=None)
+@given(st.lists(st.one_of(parts, st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=4)), max_size=20).map("".join))
 def test_ids_equal_the_library(text):
     assert _ids(text) == LIBRARY.encode_ordinary(text)
     assert CODE.decode(CODE.encode(text)) == text.encode()

@@ -42,7 +42,7 @@ def test_ids_equal_the_library():
     library = Tokenizer.from_file(VOCABULARY)
     library.encode_special_tokens = True
     rng = random.Random(4)
-    parts = ["the", "Ünï", " ", " ", "  ", "\n", "'s", "12", "…", "漢", "<|endoftext|>", "\x00", "aaaa"]
+    parts = [", ", ". ", ".\n", "the", "Ünï", " ", " ", "  ", "\n", "'s", "12", "…", "漢", "<|endoftext|>", "\x00", "aaaa"]
     for _ in range(500):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(20)))
         assert np.frombuffer(_encoder(VOCABULARY)(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
