@@ -33,7 +33,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 
 # Pieces of at most so many bytes are merged directly; longer ones are halved.
 LEAF = 32
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 _NONE = 1 << 40  # above every rank
 
