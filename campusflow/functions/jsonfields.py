@@ -15,8 +15,22 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to a VARIANT, NULL when the text is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """JSON text to a VARIANT, NULL when the text is not exactly one valid JSON value.
+
+    ``try_parse_json`` ignores whatever follows a complete value.  The text is
+    therefore parsed as the first of two array elements, the second being its
+    own hash: text that goes on after its value, or closes the array itself,
+    does not leave that hash in second place.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    check = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    # The lambda names the parsed pair, so that it is parsed once.
+    first = F.transform(
+        F.array(both),
+        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == check, F.try_variant_get(pair, "$[0]", "variant")),
+    )
+    return F.get(first, F.lit(0))
 
 
 def json_type(v: Column) -> Column:
@@ -58,5 +72,8 @@ def integral_field(v: Column, name: str) -> Column:
     f = field(v, name)
     t = json_type(f)
     as_double = F.try_variant_get(f, "$", "double")
-    whole_number = (t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")) & (as_double == F.floor(as_double))
+    whole_double = t.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double))
+    # As text a decimal keeps all its digits; as a double it might be rounded to a whole number.
+    whole_decimal = t.startswith("DECIMAL") & F.try_variant_get(f, "$", "string").rlike(r"^-?\d+(\.0*)?\z")
+    whole_number = whole_double | whole_decimal
     return F.when(t.isin(*_INTEGER_TYPES) | whole_number, F.try_variant_get(f, "$", "bigint"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 # Date, 'T', time, optional fraction and a mandatory offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_instant(text: Column | str) -> Column:

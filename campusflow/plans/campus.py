@@ -35,7 +35,15 @@ VISITORS_RSD = 0.01
 # Width of the time buckets that make the slot/entry interval join an equi-join.
 UTILIZATION_BUCKET = "1 hour"
 
-TSV_OPTIONS = {"sep": "\t", "header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+# NULL has a marker of its own, so an empty id stays an empty id; spaces at the ends of ids are kept.
+TSV_OPTIONS = {
+    "sep": "\t",
+    "header": "true",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 # --------------------------------------------------------------------------- rollup

@@ -4,14 +4,15 @@ Each LMS shard answers ``/api/v1/grades`` and ``/api/v1/attendance`` with a
 JSON array of flat objects.  For every endpoint and day only the latest
 successful (2xx) response counts - earlier or failed attempts are retries.  A
 counted body that is a JSON array lands one row per object; any other body is
-quarantined whole, with its response id, and lands nothing.  Days are written
-under ``dt=`` folders so a rerun replaces exactly the days it lands, and every
-written day is read back and must be non-empty.
+quarantined whole, with its response id, and lands nothing.  A run parses its
+bodies once into a staging table and counts what it is about to land: a dataset
+and day without rows stops it before anything is replaced.  Days are written
+under ``dt=`` folders, so a rerun replaces exactly the days it lands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ ATTENDANCE = "attendance"
 ENDPOINT_SUFFIX = {GRADES: "/api/v1/grades", ATTENDANCE: "/api/v1/attendance"}
 
 SUMMARY_COLUMNS = ["dataset", "dt", "responses", "objects", "quarantined"]
+# One row per counted response; only quarantined ones carry their body.
 QUARANTINE_SCHEMA = schemas.schema_of(
-    "dataset STRING, response_id BIGINT, endpoint STRING, fetched_at TIMESTAMP, body STRING, dt DATE"
+    "dataset STRING, response_id BIGINT, endpoint STRING, fetched_at TIMESTAMP, quarantined BOOLEAN, body STRING, dt DATE"
 )
 
 
@@ -50,7 +52,7 @@ def _successful(responses: DataFrame) -> DataFrame:
 
 def _elements(responses: DataFrame) -> DataFrame:
     """One row per object element of bodies that are JSON arrays, with response id and day."""
-    docs = responses.select("response_id", "dt", J.array_elements(J.parse("body")).alias("_items"))
+    docs = responses.select("response_id", "dt", F.explode(F.array(J.array_elements(J.parse("body")))).alias("_items"))
     items = docs.select("response_id", "dt", F.explode("_items").alias("_item"))
     return items.where(J.is_object(F.col("_item")))
 
@@ -90,33 +92,55 @@ def parse_payloads(responses: DataFrame, dataset: str) -> DataFrame:
 
 
 def counted_responses(responses: DataFrame) -> DataFrame:
-    """Per endpoint and day, the latest successful response (by fetch time, then response id)."""
+    """Per endpoint and day, the latest successful response (by fetch time, then response id).
+
+    The newest is chosen by id and time alone; bodies are only looked up for it.
+    """
     ok = _successful(responses).where(dataset_of(F.col("endpoint")).isNotNull())
     latest = keep_greatest(
-        ok.select("endpoint", "dt", "fetched_at", "response_id", "body"), ["endpoint", "dt"], ["fetched_at", "response_id"]
+        ok.select("endpoint", "dt", "fetched_at", "response_id"), ["endpoint", "dt"], ["fetched_at", "response_id"]
+    )
+    return ok.join(latest.select("response_id"), "response_id", "left_semi").select(
+        "endpoint", "dt", "fetched_at", "response_id", "body", dataset_of(F.col("endpoint")).alias("dataset")
     )
-    return latest.withColumn("dataset", dataset_of(F.col("endpoint")))
 
 
-def _quarantine(counted: DataFrame) -> DataFrame:
-    bad = J.array_elements(J.parse("body")).isNull()
-    return counted.where(bad).select(*QUARANTINE_SCHEMA.fieldNames())
+def _stage(counted: DataFrame, path: str) -> DataFrame:
+    """Parse every counted body once into ``path``: one row per element, or one for a body without any.
+
+    A row has the fields of both datasets, of which its own are filled.
+    """
+    docs = counted.select(
+        "dataset", "response_id", "dt", F.explode(F.array(J.array_elements(J.parse("body")))).alias("_items")
+    )
+    items = docs.select(
+        "dataset", "response_id", "dt", F.col("_items").isNull().alias("quarantined"), F.explode_outer("_items").alias("_item")
+    )
+    o = F.col("_item")
+    items.select(
+        "dataset",
+        "response_id",
+        "dt",
+        "quarantined",
+        F.coalesce(J.is_object(o), F.lit(False)).alias("landed"),
+        *[J.string_field(o, f).alias(f) for f in ("grade_id", "student_id", "course_id", "graded_at", "session_dt")],
+        J.integral_field(o, "grade").alias("grade"),
+        J.boolean_field(o, "attended").alias("attended"),
+    ).write.parquet(path)
+    return counted.sparkSession.read.parquet(path)
 
 
 def land_days(spark: SparkSession, responses: DataFrame, raw_root: str) -> DataFrame:
     """Land every day present in ``responses`` under ``raw_root`` and return the landing summary.
 
-    Writes ``<raw_root>/grades``, ``<raw_root>/attendance`` (``dt=`` folders,
-    only the landed days replaced) and ``<raw_root>/quarantine``.  Raises
-    ``LandingError`` after writing when a dataset and day landed zero rows.
+    Writes ``<raw_root>/grades``, ``<raw_root>/attendance`` and
+    ``<raw_root>/quarantine`` (``dt=`` folders, only the landed days replaced).
+    Raises ``LandingError`` and replaces nothing when a dataset and day would
+    land zero rows.
     """
     root = raw_root.rstrip("/")
     counted = counted_responses(responses)
-    for dataset in (GRADES, ATTENDANCE):
-        rows = PARSERS[dataset](_elements(counted.where(F.col("dataset") == F.lit(dataset))))
-        overwrite_partitions(rows.drop("response_id"), f"{root}/{dataset}", ["dt"])
-    quarantine_path = f"{root}/quarantine"
-    overwrite_partitions(_quarantine(counted), quarantine_path, ["dt"])
+    staged = _stage(counted, f"{run_dir(spark, 'landing')}/parsed")
 
     # One row per dataset and day seen in the responses, whatever their status.
     days = (
@@ -124,41 +148,98 @@ def land_days(spark: SparkSession, responses: DataFrame, raw_root: str) -> DataF
         .where(F.col("dataset").isNotNull())
         .distinct()
     )
-    per_day = counted.groupBy("dataset", "dt").agg(F.count(F.lit(1)).alias("responses"))
-    landed = None
+    per_day = staged.groupBy("dataset", "dt").agg(
+        F.count_distinct("response_id").alias("responses"),
+        F.count_if("landed").alias("objects"),
+        F.count_if("quarantined").alias("quarantined"),
+    )
+    summary = days.join(per_day, ["dataset", "dt"], "left").select(
+        "dataset", "dt", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in SUMMARY_COLUMNS[2:]]
+    )
+    landing = summary.select("dataset", "dt", "objects").collect()  # one row per dataset and day
+    _require_rows(f"{r.dataset} {r.dt}" for r in landing if not r.objects)
+
     for dataset, schema in ((GRADES, schemas.LMS_GRADES), (ATTENDANCE, schemas.LMS_ATTENDANCE)):
-        counts = (
-            spark.read.schema(schema).parquet(f"{root}/{dataset}")
-            .join(days.where(F.col("dataset") == F.lit(dataset)).select("dt"), "dt", "left_semi")
-            .groupBy("dt").agg(F.count(F.lit(1)).alias("objects"))
-            .withColumn("dataset", F.lit(dataset))
+        rows = staged.where((F.col("dataset") == F.lit(dataset)) & F.col("landed")).select(*schema.fieldNames())
+        overwrite_partitions(rows, f"{root}/{dataset}", ["dt"])
+    bad = staged.where("quarantined").select("response_id", "quarantined")
+    statuses = counted.join(bad, "response_id", "left").withColumns(
+        {"quarantined": F.coalesce("quarantined", F.lit(False)), "body": F.when(F.col("quarantined"), F.col("body"))}
+    )
+    overwrite_partitions(statuses.select(*QUARANTINE_SCHEMA.fieldNames()), f"{root}/quarantine", ["dt"])
+    for dataset in sorted({r.dataset for r in landing}):
+        expected = days.where(F.col("dataset") == F.lit(dataset))
+        missing = landed_file_report(spark, f"{root}/{dataset}", expected).where("NOT success").collect()
+        _require_rows(f"{dataset} {r.dt}" for r in missing)
+    return summary
+
+
+def _require_rows(empty: Iterable[str]) -> None:
+    names = sorted(empty)
+    if names:
+        raise LandingError("no rows landed for: " + ", ".join(names))
+
+
+def shard_coverage(responses: DataFrame) -> DataFrame:
+    """For every LMS endpoint and every day, how its fetch went.
+
+    ``outcome`` is ``not_asked``, ``failed`` (no successful attempt),
+    ``quarantined`` (the counted body is not a JSON array), ``empty`` or
+    ``landed``.
+    """
+    known = responses.where(dataset_of(F.col("endpoint")).isNotNull())
+    tries = known.groupBy("endpoint", "dt").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.struct("fetched_at", "response_id", "http_status")).getField("http_status").alias("last_status"),
+    )
+    items = J.array_elements(J.parse("body"))
+    counted = (
+        counted_responses(known)
+        .select("endpoint", "dt", F.explode(F.array(items)).alias("_items"))
+        .select(
+            "endpoint",
+            "dt",
+            F.lit(True).alias("answered"),
+            F.size(F.filter("_items", J.is_object)).cast("bigint").alias("objects"),
+            F.col("_items").isNull().alias("quarantined"),
         )
-        landed = counts if landed is None else landed.unionByName(counts)
-    quarantined = (
-        spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).groupBy("dataset", "dt").agg(F.count(F.lit(1)).alias("quarantined"))
-    )
-    summary = (
-        days.join(per_day, ["dataset", "dt"], "left")
-        .join(landed, ["dataset", "dt"], "left")
-        .join(quarantined, ["dataset", "dt"], "left")
+    )
+    days = [r.dt for r in known.select("dt").distinct().collect()]
+    every = F.explode(F.array(*[F.lit(d) for d in days]).cast("array<date>")).alias("dt")
+    outcome = (
+        F.when(F.col("attempts").isNull(), "not_asked")
+        .when(F.col("answered").isNull(), "failed")
+        .when(F.col("quarantined"), "quarantined")
+        .when(F.col("objects") == 0, "empty")
+        .otherwise("landed")
+    )
+    none = F.lit(0).cast("bigint")
+    return (
+        known.select("endpoint").distinct().select("endpoint", every)
+        .join(tries, ["endpoint", "dt"], "left")
+        .join(counted, ["endpoint", "dt"], "left")
         .select(
-            "dataset",
+            "endpoint",
             "dt",
-            *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in SUMMARY_COLUMNS[2:]],
+            F.coalesce("attempts", none).alias("attempts"),
+            "last_status",
+            F.when(F.col("objects") > 0, F.col("objects")).otherwise(none).alias("objects"),
+            outcome.alias("outcome"),
         )
     )
-    empty = summary.where(F.col("objects") == 0).select("dataset", "dt").collect()
-    if empty:
-        raise LandingError("no rows landed for: " + ", ".join(sorted(f"{r.dataset} {r.dt}" for r in empty)))
-    return summary
+
+
+def require_coverage(report: DataFrame) -> None:
+    """Raise ``LandingError`` that names the endpoints and days a coverage report finds missing."""
+    missing = report.where(F.col("outcome").isin("not_asked", "failed", "quarantined"))
+    _require_rows(f"{r.endpoint} {r.dt} ({r.outcome})" for r in missing.collect())
 
 
 def landed_file_report(spark: SparkSession, table_path: str, days: DataFrame) -> DataFrame:
     """Per expected day (a ``dt`` column), the landed Parquet files and whether any is non-empty.
 
     Only file paths and sizes are listed (``binaryFile`` with the content
-    column pruned); a day without a non-empty file fails.  Row counts of the
-    written days are checked separately by ``land_days``.
+    column pruned); a day without a non-empty file fails.
     """
     files = (
         spark.read.format("binaryFile")
@@ -200,3 +281,9 @@ def run_ingest_lms_day(spark: SparkSession, root: str) -> DataFrame:
     """Land every response day into a fresh raw area and return the landing summary."""
     use_utc(spark)
     return land_days(spark, read_input(spark, root, "lms_responses"), f"{run_dir(spark, 'ingest_lms_day')}/raw")
+
+
+def run_lms_shard_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every LMS endpoint and day in the responses."""
+    use_utc(spark)
+    return shard_coverage(read_input(spark, root, "lms_responses"))

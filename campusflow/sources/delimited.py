@@ -20,6 +20,8 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
     "timestampFormat": EXPORT_TIMESTAMP_FORMAT,
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

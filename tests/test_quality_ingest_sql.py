@@ -14,6 +14,7 @@ JOBS = {
     "parse_grade_payloads": ingestion.run_parse_grade_payloads,
     "parse_attendance_payloads": ingestion.run_parse_attendance_payloads,
     "ingest_lms_day": ingestion.run_ingest_lms_day,
+    "lms_shard_coverage": ingestion.run_lms_shard_coverage,
 }
 
 
