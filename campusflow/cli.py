@@ -64,6 +64,11 @@ JOBS = {
     "parse_grade_payloads": ingestion.run_parse_grade_payloads,
     "parse_attendance_payloads": ingestion.run_parse_attendance_payloads,
     "ingest_lms_day": ingestion.run_ingest_lms_day,
+    "lms_shard_coverage": ingestion.run_lms_shard_coverage,
+    "grade_change_log": academic.run_grade_change_log,
+    "faculty_risk_report": academic.run_faculty_risk_report,
+    "training_features_after_push": features.run_training_features_after_push,
+    "online_features_by_reference": features.run_online_features_by_reference,
     "dropout_risk_model": risk_model.run_dropout_risk_model,
 }
 

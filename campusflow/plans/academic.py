@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.scoring import LOW_ATTENDANCE_THRESHOLD, dropout_risk
@@ -39,6 +39,8 @@ WINDOW_30D = timedelta(days=30)
 # Survivor order for repeated grade ids: latest landing day, latest grading
 # time, highest grade, then greatest ids (all descending, NULLs last).
 GRADE_SURVIVOR_ORDER = ["dt", "graded_at", "grade", "student_id", "course_id"]
+# Students with this dropout-risk score or more need attention.
+AT_RISK = 0.6
 VALID_GRADE_MIN = 2
 VALID_GRADE_MAX = 5
 # The autumn semester used by the product sheet's semester average.
@@ -111,6 +113,37 @@ def silver_attendance(raw: DataFrame) -> DataFrame:
     )
 
 
+def grade_changes(raw: DataFrame) -> DataFrame:
+    """Every grade that a later landing day changed, next to what it was before.
+
+    One row stands for a grade id and day, chosen as for the silver table.  NULL
+    is a grade like any other here.
+    """
+    typed = normalize_grades(raw).where(F.col("grade_id").isNotNull())
+    daily = keep_greatest(typed, ["grade_id", "dt"], GRADE_SURVIVOR_ORDER)
+    earlier = Window.partitionBy("grade_id").orderBy("dt")
+    return (
+        daily.withColumns({"previous_dt": F.lag("dt").over(earlier), "previous_grade": F.lag("grade").over(earlier)})
+        .where(F.col("previous_dt").isNotNull() & ~F.col("grade").eqNullSafe(F.col("previous_grade")))
+        .select("grade_id", "dt", "student_id", "course_id", "previous_dt", "previous_grade", "grade")
+    )
+
+
+def faculty_risk(roster: DataFrame, features: DataFrame) -> DataFrame:
+    """Active students, mean grade and attendance and students at risk, per cohort, per faculty and over all."""
+    students = roster.where("active").join(features, "student_id", "left")
+    level = F.element_at(F.array(F.lit("cohort"), F.lit("faculty"), F.lit(None), F.lit("all")), F.grouping_id().cast("int") + 1)
+    return students.groupingSets(
+        [["faculty", "cohort_year"], ["faculty"], []], "faculty", "cohort_year"
+    ).agg(
+        level.alias("level"),
+        F.count(F.lit(1)).alias("students"),
+        F.avg("avg_grade_last_30d").alias("mean_grade"),
+        F.avg("attendance_rate_30d").alias("mean_attendance"),
+        F.count_if(F.col("risk_score") >= AT_RISK).alias("at_risk"),
+    ).select("level", "faculty", "cohort_year", "students", "mean_grade", "mean_attendance", "at_risk")
+
+
 def stage_counts(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Row counts before (``raw``) and after (``silver``) cleaning, one row each."""
     return raw.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -548,6 +581,18 @@ def run_student_features(spark: SparkSession, root: str, as_of: datetime = DEFAU
     return table.read()
 
 
+def run_grade_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Audit trail of corrected marks."""
+    use_utc(spark)
+    return grade_changes(_grades(spark, root))
+
+
+def run_faculty_risk_report(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The dean's-office report on marks, attendance and risk."""
+    features = compute_student_features(spark, root, as_of)
+    return faculty_risk(read_input(spark, root, "student_roster"), features)
+
+
 def run_student_feature_view(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return student_feature_view(compute_student_features(spark, root, as_of))
 

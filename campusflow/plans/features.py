@@ -20,7 +20,7 @@ From them the module builds
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -155,13 +155,21 @@ def historical_features(
     fields: Sequence[str] | None = None,
     entity_ts: str | None = None,
 ) -> DataFrame:
-    """Training rows: each entity row with the view's features valid at its own time."""
+    """Training rows: each entity row with the view's features valid at its own time.
+
+    Only the part of the source that the entity rows' times can reach is read.
+    """
     fields = list(fields) if fields is not None else view.field_names
+    entity_ts = entity_ts or view.timestamp
+    first, last = entities.agg(F.unix_micros(F.min(entity_ts)), F.unix_micros(F.max(entity_ts))).first()
+    if first is not None:
+        reach = (F.timestamp_micros(F.lit(first - view.ttl // timedelta(microseconds=1))), F.timestamp_micros(F.lit(last)))
+        source = source.where(F.col(view.timestamp).between(*reach))
     return asof_join(
         entities,
         view.project(source),
         view.keys,
-        entity_ts or view.timestamp,
+        entity_ts,
         view.timestamp,
         view.ttl,
         fields,
@@ -189,38 +197,28 @@ def scoring_features(
     return keys.join(latest, list(view.keys), "left")
 
 
-def apply_transform(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], output: T.StructType) -> DataFrame:
-    """Run a user's pandas frame-to-frame function on Arrow batches and append its declared outputs.
+def apply_transform(
+    df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], inputs: Sequence[str], output: T.StructType
+) -> DataFrame:
+    """Append the ``output`` columns that a user's pandas function makes of the ``inputs`` columns.
 
-    ``fn`` receives the input columns of a batch and returns the output
-    columns for the same rows; their values are cast to the declared types.
+    ``fn`` gets a frame of the inputs and returns one of the outputs for the same
+    rows.  The other columns stay in Spark, so they keep their exact values.
     """
-    in_schema = df.schema
-    out_schema = T.StructType(list(in_schema.fields) + list(output.fields))
-    names = [f.name for f in output.fields]
-
-    def run(batches):
-        for pdf in batches:
-            produced = fn(pdf.copy())
-            missing = [n for n in names if n not in produced.columns]
-            if missing:
-                raise ValueError(f"transform did not produce {missing}")
-            yield pd.concat([pdf.reset_index(drop=True), produced[names].reset_index(drop=True)], axis=1)
+    made = F.pandas_udf(fn, output)(F.struct(*inputs))
+    return df.select("*", made.alias("_made")).select(*df.columns, "_made.*")
 
-    return df.mapInPandas(run, out_schema)
 
-
-def conv_rate_plus_vals_pandas(inputs: pd.DataFrame) -> pd.DataFrame:
-    """The request-time transform written as a user would in pandas."""
-    out = pd.DataFrame(index=inputs.index)
-    out["conv_rate_plus_val1"] = inputs["conv_rate"].astype("float64") + inputs["val_to_add"]
-    out["conv_rate_plus_val2"] = inputs["conv_rate"].astype("float64") + inputs["val_to_add_2"]
-    return out
+ACCEPTED_TRIPS = T.StructType(
+    [T.StructField("accepted_trips", T.DoubleType()), T.StructField("trip_level", T.StringType())]
+)
 
 
-CONV_RATE_PLUS_VALS_SCHEMA = T.StructType(
-    [T.StructField("conv_rate_plus_val1", T.DoubleType()), T.StructField("conv_rate_plus_val2", T.DoubleType())]
-)
+def accepted_trips(stats: pd.DataFrame) -> pd.DataFrame:
+    """Trips a driver accepts per day, and whether that is low, medium or high."""
+    trips = stats["avg_daily_trips"].astype("float64") * stats["acc_rate"].astype("float64")
+    level = pd.cut(trips, [float("-inf"), 100, 500, float("inf")], labels=["low", "medium", "high"])
+    return pd.DataFrame({"accepted_trips": trips, "trip_level": level.astype(object).where(trips.notna(), None)})
 
 
 def retrieve_training(entities: DataFrame, service: FeatureService, source: DataFrame) -> DataFrame:
@@ -235,6 +233,43 @@ def _finish(fetched: DataFrame, entity_cols: Sequence[str], service: FeatureServ
     return out.select(*entity_cols, *service.fields, *extra)
 
 
+# --------------------------------------------------------------------------- features by reference
+
+TRANSFORMED_CONV_RATE_FRESH = RequestTransform(
+    "transformed_conv_rate_fresh", TRANSFORMED_CONV_RATE.inputs, TRANSFORMED_CONV_RATE.outputs, conv_rate_plus_vals
+)
+
+
+def features_by_reference(
+    entities: DataFrame,
+    references: Sequence[str],
+    fetch: Callable[[DataFrame, str, list[str]], DataFrame],
+    transforms: Mapping[str, tuple[RequestTransform, str]] | None = None,
+) -> DataFrame:
+    """Entity rows with one column ``view__field`` per reference ``view:field``, in the order given.
+
+    ``fetch`` adds the named fields of one stored view to rows: a point-in-time
+    join for training sets, a lookup of current values for serving.
+    ``transforms`` names request-time views, each with the stored view that
+    provides its inputs.  Each stored view is fetched once.
+    """
+    asked = [tuple(reference.split(":", 1)) for reference in references]
+    transforms = transforms or {}
+    stored: dict[str, list[str]] = {}
+    for view, field in asked:
+        source, fields = (transforms[view][1], transforms[view][0].inputs) if view in transforms else (view, (field,))
+        known = stored.setdefault(source, [])
+        known += [f for f in fields if f not in known]
+    rows = entities
+    for view, fields in stored.items():
+        rows = fetch(rows, view, fields).withColumnsRenamed({f: f"{view}__{f}" for f in fields})
+    for view in dict.fromkeys(view for view, _ in asked if view in transforms):
+        transform, source = transforms[view]
+        given = rows.withColumns({f: F.col(f"{source}__{f}") for f in transform.inputs})
+        rows = transform.apply(given).drop(*transform.inputs).withColumnsRenamed({f: f"{view}__{f}" for f in transform.outputs})
+    return rows.select(*entities.columns, *[f"{view}__{field}" for view, field in asked])
+
+
 # --------------------------------------------------------------------------- online table
 
 
@@ -336,15 +371,24 @@ def run_scoring_features(spark: SparkSession, root: str, as_of: datetime = DEFAU
     )
 
 
+def run_training_features_after_push(spark: SparkSession, root: str) -> DataFrame:
+    """The training set over a history to which the offline pushes were appended."""
+    use_utc(spark)
+    path = f"{run_dir(spark, 'training_features_after_push')}/pushed_history"
+    view = DRIVER_HOURLY_STATS
+    append_table(push_features(read_input(spark, root, "stat_pushes"), None, view)[1], path)
+    pushed = spark.read.schema(schemas.DRIVER_STATS).parquet(path)
+    return historical_features(_requests(spark, root), view, _stats(spark, root).unionByName(pushed))
+
+
 def run_on_demand_transform(spark: SparkSession, root: str) -> DataFrame:
     return conv_rate_plus_vals(run_historical_features(spark, root))
 
 
 def run_python_transform(spark: SparkSession, root: str) -> DataFrame:
-    """The request-time transform as a user-supplied pandas function over the training set."""
-    return apply_transform(
-        run_historical_features(spark, root), conv_rate_plus_vals_pandas, CONV_RATE_PLUS_VALS_SCHEMA
-    )
+    """Accepted trips per request, by a user-supplied pandas function over the training set."""
+    stats = run_historical_features(spark, root)
+    return apply_transform(stats, accepted_trips, ["avg_daily_trips", "acc_rate"], ACCEPTED_TRIPS)
 
 
 def run_feature_service_v1(spark: SparkSession, root: str) -> DataFrame:
@@ -415,6 +459,39 @@ def run_feature_service_v3(spark: SparkSession, root: str) -> DataFrame:
     return _finish(fetched, ["driver_id", *REQUEST_FIELDS], service)
 
 
+ONLINE_REFERENCES = (
+    "driver_hourly_stats:acc_rate",
+    "transformed_conv_rate:conv_rate_plus_val1",
+    "transformed_conv_rate:conv_rate_plus_val2",
+    "driver_hourly_stats_fresh:conv_rate",
+    "driver_hourly_stats_fresh:acc_rate",
+    "driver_hourly_stats_fresh:avg_daily_trips",
+    "transformed_conv_rate_fresh:conv_rate_plus_val1",
+    "transformed_conv_rate_fresh:conv_rate_plus_val2",
+)
+
+
+def run_online_features_by_reference(
+    spark: SparkSession, root: str, references: Sequence[str] = ONLINE_REFERENCES
+) -> DataFrame:
+    """Current features of the stored and the pushed view and their transforms, in one call."""
+    use_utc(spark)
+    batch, fresh = DRIVER_HOURLY_STATS, DRIVER_HOURLY_STATS_FRESH
+    tables = {
+        batch.name: (batch, latest_per_key(batch.project(_stats(spark, root)), batch.keys, batch.order)),
+        fresh.name: (fresh, run_push_features(spark, root)),
+    }
+
+    def current(rows: DataFrame, name: str, fields: list[str]) -> DataFrame:
+        view, table = tables[name]
+        return online_lookup(rows, table, view, fields)
+
+    transforms = {
+        t.name: (t, view.name) for t, view in ((TRANSFORMED_CONV_RATE, batch), (TRANSFORMED_CONV_RATE_FRESH, fresh))
+    }
+    return features_by_reference(_online_rows(spark, root), references, current, transforms)
+
+
 LOG_SCHEMA = T.StructType(
     [
         *[f for f in schemas.DRIVER_REQUESTS.fields],
@@ -459,13 +536,13 @@ def _midnight_on_or_after(t: datetime) -> datetime:
 
 
 def _student_history(spark: SparkSession, root: str, earliest: datetime, latest: datetime) -> DataFrame:
-    """Daily gold snapshots, served types, limited to the snapshot days in ``[earliest, latest]``.
+    """Daily gold snapshots, served types, of the days in ``[earliest, latest]``.
 
-    Only snapshots a lookup can match are built (clamped to the backfill's own
-    range), so a week of training rows needs nine snapshots, not thirty.
+    Only snapshots a lookup can match are built, so a week of training rows
+    needs nine snapshots, not thirty.
     """
-    first = max(academic.BACKFILL_FIRST_DAY, _midnight_on_or_after(earliest))
-    last = min(academic.BACKFILL_LAST_DAY, latest.replace(hour=0, minute=0, second=0, microsecond=0))
+    first = _midnight_on_or_after(earliest)
+    last = latest.replace(hour=0, minute=0, second=0, microsecond=0)
     use_utc(spark)
     history = academic.feature_backfill(
         academic.silver_grades(read_input(spark, root, "lms_grades")),

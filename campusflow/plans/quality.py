@@ -154,6 +154,6 @@ def run_student_features_contract(
     spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, raise_on_failure: bool = False
 ) -> DataFrame:
     """Report the gold table's contract checks; with ``raise_on_failure`` then fail the run."""
-    gold = academic.compute_student_features(spark, root, as_of)
+    gold = academic.run_student_features(spark, root, as_of)  # written once, read by every check
     report = student_features_contract(gold, read_input(spark, root, "student_roster"), as_of)
     return record_report(report, f"{run_dir(spark, 'student_features_contract')}/report", raise_on_failure)

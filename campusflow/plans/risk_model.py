@@ -101,7 +101,7 @@ def run_dropout_risk_model(spark: SparkSession, root: str, as_of: datetime = DEF
     """Train on the gold snapshot and roster status, store the model, then score every gold student."""
     use_utc(spark)
     inputs = model_inputs(
-        academic.compute_student_features(spark, root, as_of), read_input(spark, root, "student_roster")
+        academic.run_student_features(spark, root, as_of), read_input(spark, root, "student_roster")
     )
     model = fit_and_save(inputs, f"{run_dir(spark, 'dropout_risk_model')}/model")
     return score(model, inputs)

@@ -1,6 +1,6 @@
 """Hand-built cases for the point-in-time join, pushes and user transforms."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -101,14 +101,60 @@ def test_push_then_lookup_adds_request_values(spark):
     assert (out.conv_rate_plus_val1, out.conv_rate_plus_val2) == (1001.0, 2001.0)
 
 
-def test_python_transform_equals_native_transform(spark):
+def test_python_transform_equals_native_expression(spark):
     root = data_root("odd")
-    native = features.run_on_demand_transform(spark, root)
+    stats = features.run_historical_features(spark, root)
     python = features.run_python_transform(spark, root)
+    trips = F.col("avg_daily_trips").cast("double") * F.col("acc_rate").cast("double")
+    level = F.when(trips <= 100, "low").when(trips <= 500, "medium").when(trips.isNotNull(), "high")
+    native = stats.select("*", trips.alias("accepted_trips"), level.alias("trip_level"))
     assert python.columns == native.columns
     assert python.exceptAll(native).count() == 0 and native.exceptAll(python).count() == 0
 
 
+def test_python_transform_leaves_other_columns_exact(spark):
+    rows = [(9007199254740993, 10, 0.5), (None, None, None)]
+    frame = spark.createDataFrame(rows, "val_to_add long, avg_daily_trips long, acc_rate float").coalesce(1)
+    out = features.apply_transform(frame, features.accepted_trips, ["avg_daily_trips", "acc_rate"], features.ACCEPTED_TRIPS)
+    assert {(r.val_to_add, r.accepted_trips, r.trip_level) for r in out.collect()} == {
+        (9007199254740993, 5.0, "low"), (None, None, None),
+    }
+
+
+def test_scoring_follows_the_date_it_is_asked_for(spark):
+    as_of = datetime(2024, 2, 3, tzinfo=timezone.utc)
+    scored = features.run_student_scoring_features(spark, data_root("sf0.01"), as_of)
+    assert scored.where("grades_count_30d > 0").count() > 100
+    assert scored.agg(F.max("feature_ts")).first()[0] is not None
+
+
+def test_references_give_what_each_view_gives_alone(spark):
+    root = data_root("odd")
+    every = features.run_online_features_by_reference(spark, root)
+    assert every.columns[3:] == [r.replace(":", "__") for r in features.ONLINE_REFERENCES]
+    for reference in features.ONLINE_REFERENCES:
+        alone = features.run_online_features_by_reference(spark, root, [reference])
+        same = every.select(alone.columns)
+        assert alone.count() == same.count() and alone.exceptAll(same).isEmpty()
+    native = features.run_feature_service_v3(spark, root)
+    fresh = every.select(*native.columns[:3], *[c for c in every.columns if "_fresh__" in c])
+    assert fresh.exceptAll(native).isEmpty()
+
+
+def test_references_join_views_at_each_rows_time(spark):
+    root = data_root("odd")
+    view, stats = features.DRIVER_HOURLY_STATS, spark.read.parquet(f"{root}/driver_stats.parquet")
+    requests = spark.read.parquet(f"{root}/driver_requests.parquet")
+
+    def at_its_time(rows, name, fields):
+        return features.historical_features(rows, view, stats, fields)
+
+    transform = {"plus": (features.TRANSFORMED_CONV_RATE, "stats")}
+    got = features.features_by_reference(requests, ["stats:conv_rate", "plus:conv_rate_plus_val1"], at_its_time, transform)
+    native = features.run_feature_service_v1(spark, root).drop("conv_rate_plus_val2")
+    assert got.exceptAll(native).isEmpty() and got.count() == native.count()
+
+
 def test_incremental_runs_equal_one_run(spark):
     root = data_root("sf0.01")
     incremental = features.run_materialize_incremental(spark, root)

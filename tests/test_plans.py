@@ -1,5 +1,6 @@
 """Physical-plan properties the jobs rely on for scale."""
 
+import re
 import tempfile
 
 import pytest
@@ -48,7 +49,12 @@ def test_no_python_in_jvm_jobs(spark, job):
 
 def test_python_transform_runs_in_arrow_batches(spark):
     plan = _plan(features.run_python_transform(spark, data_root("sf0.001")))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan
+    assert "ArrowEvalPython" in plan
+
+
+def test_training_reads_only_the_reachable_history(spark):
+    plan = _plan(features.run_historical_features(spark, data_root("sf0.001")))
+    assert re.search(r"Filter .*event_timestamp#\d+ >= 2024-.*event_timestamp#\d+ <= 2024-", plan)
 
 
 def test_thirty_day_stats_prune_silver_partitions(spark):
