@@ -59,6 +59,13 @@ def _inputs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(rows, axis=1).astype(np.int32), np.searchsorted(bounds, starts, side="right")
 
 
+def _inputs_in_parts(texts: list[bytes], most: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many texts, ``most`` at a time, as hashing takes many times their size."""
+    parts = [_inputs(texts[i : i + most]) for i in range(0, max(len(texts), 1), most)]
+    owners = [owner + i * most for i, (_, owner) in enumerate(parts)]
+    return np.concatenate([rows for rows, _ in parts]), np.concatenate(owners)
+
+
 def _windows(owner: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of every window (STEPS, windows), which of them are real, and the text each window is from."""
     size = np.bincount(owner, minlength=count)
@@ -117,11 +124,17 @@ class GatedNetwork:
         return pooled @ self.weights["output"] + self.weights["offset"][0], states, share, pooled
 
     def _log_odds(self, rows: np.ndarray, word: np.ndarray, real: np.ndarray) -> np.ndarray:
-        entered = self.weights["vectors"][rows[:, 0]]
-        for column in range(1, rows.shape[1]):
-            entered += self.weights["vectors"][rows[:, column]]
-        out = [self._forward(entered[word[:, i : i + 2048]], real[:, i : i + 2048])[0] for i in range(0, word.shape[1], 2048)]
-        return np.concatenate(out) if out else np.zeros(0, dtype=np.float32)
+        """Log odds of many windows, some at a time; neighbouring windows have neighbouring words."""
+        out = [np.zeros(0, dtype=np.float32)]
+        for i in range(0, word.shape[1], 2048):
+            own = word[:, i : i + 2048]
+            first = own.min()
+            near = rows[first : own.max() + 1]
+            entered = self.weights["vectors"][near[:, 0]]
+            for column in range(1, rows.shape[1]):
+                entered += self.weights["vectors"][near[:, column]]
+            out.append(self._forward(entered[own - first], real[:, i : i + 2048])[0])
+        return np.concatenate(out)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Score of every text: the probability of its most toxic window; without words, that of no evidence."""
@@ -168,7 +181,7 @@ class GatedNetwork:
     def fit(self, texts: list[bytes], labels: np.ndarray, seed: int = 3) -> GatedNetwork:
         """Learn from labelled texts, from one window of each in every round."""
         rng, step = np.random.default_rng(seed), Adam(self.weights, 0.01)
-        rows, owner = _inputs(texts)
+        rows, owner = _inputs_in_parts(texts)
         word, real, text = _windows(owner, len(texts))
         if not len(text):
             return self
