@@ -93,6 +93,10 @@ class Words(Remembered):
         """Ids of any text, piece by piece."""
         return b"".join(map(self._pieces.__getitem__, split(text)))
 
+    def clear(self) -> None:
+        super().clear()
+        self._pieces.clear()
+
 
 class PieceCode:
     """Encodes texts piece by piece with ``ids``, which gives the ids of one match of the split pattern.
@@ -117,6 +121,10 @@ class PieceCode:
                 return ids
         return self._words.plain(text)
 
+    def forget(self) -> None:
+        """Free the pieces met so far; tasks do so at their end, as idle workers keep their memory."""
+        self._words.clear()
+
 
 def _evenly_spaced(text: str) -> bool:
     """Whether white space is only single spaces and line feeds between other characters."""
@@ -146,7 +154,7 @@ class TreeEncoder:
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._code = PieceCode(lambda piece: packed([ranks[token] for token in self.piece(piece.encode())]))
-        self.encode = self._code.encode
+        self.encode, self.forget = self._code.encode, self._code.forget
 
     def _merged(self, data: bytes) -> list[bytes]:
         """Tokens of ``data`` by merging the pair of lowest rank, from the left, until none is left."""
@@ -232,10 +240,11 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     path = _vocabulary(ranks)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = encoder(path).encode
+        code = encoder(path)
         for batch in batches:
-            ids = pa.array([code(text.as_py() or "") for text in batch.column("text")], pa.binary())
+            ids = pa.array([code.encode(text.as_py() or "") for text in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
+        code.forget()
 
     texts = docs.drop("ids")
     return texts.mapInArrow(mapped, schema_like(texts, texts.columns, "ids binary"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -54,8 +54,8 @@ def _byte_characters() -> str:
 
 
 @cache
-def _encoder(path: str) -> Callable[[str], bytes]:
-    """Ids of a text by the byte-level tokenizer file ``path``, without special tokens.
+def _encoder(path: str) -> PieceCode:
+    """Encodes by the byte-level tokenizer file ``path``, without special tokens.
 
     The library encodes each piece when it first occurs.
     """
@@ -65,7 +65,7 @@ def _encoder(path: str) -> Callable[[str], bytes]:
         tokens = model.tokenize(piece.encode().decode("latin-1").translate(characters))
         return packed([token.id for token in tokens])
 
-    return PieceCode(ids).encode
+    return PieceCode(ids)
 
 
 def pack(doc_ids: list[int | None], ids: list[np.ndarray]) -> bytes:
@@ -120,11 +120,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 doc_ids.append(doc_id.as_py())
-                ids.append(np.frombuffer(code(text.as_py() or "") + closing, dtype="<u4"))
+                ids.append(np.frombuffer(code.encode(text.as_py() or "") + closing, dtype="<u4"))
                 held += len(ids[-1])
                 if held >= FILE_IDS:
                     yield pa.RecordBatch.from_arrays([pa.array([pack(doc_ids, ids)])], ["file"])
                     doc_ids, ids, held = [], [], 0
+        code.forget()
         if ids:
             yield pa.RecordBatch.from_arrays([pa.array([pack(doc_ids, ids)])], ["file"])
 

@@ -45,7 +45,7 @@ def test_ids_equal_the_library():
     parts = [", ", ". ", ".\n", "the", "Ünï", " ", " ", "  ", "\n", "'s", "12", "…", "漢", "<|endoftext|>", "\x00", "aaaa"]
     for _ in range(500):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(20)))
-        assert np.frombuffer(_encoder(VOCABULARY)(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(_encoder(VOCABULARY).encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_write_and_read_back(spark, tmp_path, monkeypatch):
@@ -57,7 +57,7 @@ def test_write_and_read_back(spark, tmp_path, monkeypatch):
     assert [r.doc_id for r in got] == sorted((r[1] for r in rows), key=lambda i: -99 if i is None else i)
     texts, start = {r[1]: r[0] for r in rows}, 0
     for r in got:
-        ids = _encoder(VOCABULARY)(texts[r.doc_id] or "") + (2).to_bytes(4, "little")
+        ids = _encoder(VOCABULARY).encode(texts[r.doc_id] or "") + (2).to_bytes(4, "little")
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids) // 4, zlib.crc32(ids))
         start += r.n_tokens
 
