@@ -36,7 +36,7 @@ SEED = 42
 # Distinct fingerprints that one range of variants may receive, and the variants
 # that a task spells out at a time.
 RANGE_FINGERPRINTS = 4_000_000
-VARIANTS_AT_ONCE = 2_000_000
+VARIANTS_AT_ONCE = 500_000
 
 _LANES = np.uint64(0x0101010101010101)
 _SHIFTS = np.arange(8, dtype=np.uint64)[:, None]

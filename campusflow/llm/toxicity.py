@@ -34,7 +34,7 @@ LEAST_STEPS = 500
 BATCH = 64
 
 # Texts are scored together up to this many bytes; longer ones in parts that overlap by more than a window.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 OVERLAP = 1 << 12
 
 # Documents of this fold are never learned from.
