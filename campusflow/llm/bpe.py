@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.storage import read_corpus, schema_like
+from campusflow.llm.storage import read_corpus, schema_like, slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
@@ -241,7 +241,7 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = encoder(path)
-        for batch in batches:
+        for batch in slices(batches):
             ids = pa.array([code.encode(text.as_py() or "") for text in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
         code.forget()
@@ -256,7 +256,7 @@ def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = encoder(path).decode
-        for batch in batches:
+        for batch in slices(batches):
             found = pa.array([text(ids.as_py() or b"") for ids in batch.column("ids")], pa.binary())
             rest = batch.drop_columns("ids")
             yield pa.RecordBatch.from_arrays([*rest.columns, found], [*rest.schema.names, "decoded"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.storage import read_corpus, schema_like
+from campusflow.llm.storage import read_corpus, schema_like, slices
 
 # Kinds with a pattern of their own, in the order in which spans of equal start are listed.
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -122,7 +122,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("kind", pa.string())]))
-        for batch in batches:
+        for batch in slices(batches):
             spans, masked = [], []
             for value in batch.column("text"):
                 text = value.as_py()
@@ -141,7 +141,7 @@ def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; missing texts stay missing."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             at = batch.schema.get_field_index("text")
             texts = [None if t is None else mask(t, find(t)) for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))

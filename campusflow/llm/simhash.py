@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import components
-from campusflow.llm.storage import read_corpus, schema_like, stored, utf8
+from campusflow.llm.storage import read_corpus, schema_like, slices, stored, utf8
 from campusflow.operators.sizing import broadcast_if_small
 
 SHINGLE_WORDS = 4
@@ -73,7 +73,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """``doc_id`` and ``fp`` (the fingerprint as a signed 64-bit integer), one row per row of ``docs``."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [fingerprint(t.as_py(), shingle_words) for t in batch.column("text")]
             fps = np.array(found, dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps)], ["doc_id", "fp"])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,17 @@ def schema_like(df: DataFrame, names: list[str], added: str) -> T.StructType:
     return T.StructType([df.schema[name] for name in names] + T.StructType.fromDDL(added).fields)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices of at most ``rows`` rows, so that a task holds results for few texts at a time.
+
+    Gives unused memory back at the end, as workers stay on for later tasks.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.rolling import RollingHash
-from campusflow.llm.storage import read_corpus, schema_like, utf8
+from campusflow.llm.storage import read_corpus, schema_like, slices, utf8
 from campusflow.llm.training import Adam, fold, sample, sigmoid
 
 STEPS = 32
@@ -233,7 +233,7 @@ def scored(docs: DataFrame, network: GatedNetwork) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; missing texts score as empty ones."""
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = pa.array(_scores(network, batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
@@ -246,7 +246,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     network = fit_toxicity(docs, labels)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array(_scores(network, batch.column("text").cast(pa.binary())) < threshold))
 
     return docs.mapInArrow(mapped, docs.schema)
