@@ -33,7 +33,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 
 # Pieces of at most so many bytes are merged directly; longer ones are halved.
 LEAF = 32
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 _NONE = 1 << 40  # above every rank
 
@@ -231,9 +231,11 @@ def _vocabulary(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
 
 
-def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks: str | None = None, verify: bool = False) -> DataFrame:
     """``docs`` with the column ``ids`` (little-endian 32-bit integers) in place of any such column.
 
+    ``verify`` adds ``exact``: whether the ids decode to exactly the bytes of the text.
+
     A missing text has no ids.  ``ranks`` is a rank file that every executor can
     read; by default the one in the folder ``TOKENIZER_DIR``.
     """
@@ -242,12 +244,18 @@ def encode(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = encoder(path)
         for batch in slices(batches):
-            ids = pa.array([code.encode(text.as_py() or "") for text in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "ids"])
+            values = [text.as_py() or "" for text in batch.column("text")]
+            ids = [code.encode(text) for text in values]
+            columns, names = [*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "ids"]
+            if verify:
+                columns.append(pa.array([code.decode(i) == text.encode() for i, text in zip(ids, values)], pa.bool_()))
+                names.append("exact")
+            yield pa.RecordBatch.from_arrays(columns, names)
         code.forget()
 
-    texts = docs.drop("ids")
-    return texts.mapInArrow(mapped, schema_like(texts, texts.columns, "ids binary"))
+    texts = docs.drop("ids", "exact") if verify else docs.drop("ids")
+    added = "ids binary, exact boolean" if verify else "ids binary"
+    return texts.mapInArrow(mapped, schema_like(texts, texts.columns, added))
 
 
 def decode(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
