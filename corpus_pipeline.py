@@ -38,12 +38,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
-    encoded = bpe.encode(docs).withColumn("encoded", F.col("ids"))
-    exact = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    n_tokens = (F.length("encoded") / 4).cast("long")
-    return bpe.decode(encoded).select(
-        "doc_id", "lang", "source", n_tokens.alias("n_tokens"), F.col("encoded").alias("ids"), exact.alias("exact")
-    )
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), verify=True)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "exact")
 
 
 STAGES = [
