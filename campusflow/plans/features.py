@@ -535,7 +535,7 @@ def _midnight_on_or_after(t: datetime) -> datetime:
     return day if day == t else day + timedelta(days=1)
 
 
-def _student_history(spark: SparkSession, root: str, earliest: datetime, latest: datetime) -> DataFrame:
+def student_history(spark: SparkSession, root: str, earliest: datetime, latest: datetime) -> DataFrame:
     """Daily gold snapshots, served types, of the days in ``[earliest, latest]``.
 
     Only snapshots a lookup can match are built, so a week of training rows
@@ -556,7 +556,7 @@ def _student_history(spark: SparkSession, root: str, earliest: datetime, latest:
 def run_student_historical_features(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     rows = student_training_rows(read_input(spark, root, "student_roster"))
-    history = _student_history(
+    history = student_history(
         spark, root, min(STUDENT_TRAINING_DAYS) - STUDENT_FEATURES_V1.ttl, max(STUDENT_TRAINING_DAYS)
     )
     return historical_features(rows, STUDENT_FEATURES_V1, history, entity_ts="entity_ts")
@@ -565,5 +565,5 @@ def run_student_historical_features(spark: SparkSession, root: str) -> DataFrame
 def run_student_scoring_features(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     use_utc(spark)
     active = read_input(spark, root, "student_roster").where(F.col("active")).select("student_id")
-    history = _student_history(spark, root, as_of - STUDENT_FEATURES_V1.ttl, as_of)
+    history = student_history(spark, root, as_of - STUDENT_FEATURES_V1.ttl, as_of)
     return scoring_features(active, STUDENT_FEATURES_V1, history, as_of, feature_ts_alias="feature_ts")

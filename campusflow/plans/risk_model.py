@@ -13,6 +13,7 @@ student is then scored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -62,12 +63,12 @@ def model_inputs(features: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def fit(inputs: DataFrame) -> PipelineModel:
+def fit(inputs: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> PipelineModel:
     """Fit the scaler and logistic regression on labelled, not held-out students."""
     train = inputs.where(F.col("label").isNotNull() & ~F.col("held_out"))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="raw_features"),
+            VectorAssembler(inputCols=list(columns), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=REG_PARAM, maxIter=50),
         ]
@@ -87,13 +88,13 @@ def score(model: PipelineModel, inputs: DataFrame) -> DataFrame:
     )
 
 
-def fit_and_save(inputs: DataFrame, path: str) -> PipelineModel:
+def fit_and_save(inputs: DataFrame, path: str, columns: Sequence[str] = FEATURE_COLUMNS) -> PipelineModel:
     """Fit the model, store it at ``path`` and return the stored copy.
 
     The stored copy carries no training summary, which would otherwise hold a
     reference to the session inside every scoring task.
     """
-    fit(inputs).write().save(path)
+    fit(inputs, columns).write().save(path)
     return PipelineModel.load(path)
 
 

@@ -57,10 +57,15 @@ STAT_PUSHES = schema_of(
     "driver_id BIGINT, event_timestamp TIMESTAMP, created TIMESTAMP, conv_rate FLOAT, "
     "acc_rate FLOAT, avg_daily_trips BIGINT, push_to STRING"
 )
+# Entries and exits seen by the door readers, paired by visit.
+VISIT_EVENTS = schema_of(
+    "visit_id BIGINT, event_ts TIMESTAMP, event_type STRING, student_id STRING, room_id STRING"
+)
 # Dean's-office tables.
 STUDENT_ROSTER = schema_of(
     "student_id STRING, active BOOLEAN, faculty STRING, cohort_year INT, enrolled_on DATE"
 )
+STUDENT_WITHDRAWALS = schema_of("student_id STRING, withdrawn_on DATE, reason STRING")
 ASSIGNMENT_WORK = schema_of(
     "work_id STRING, assignment_id STRING, student_id STRING, course_id STRING, "
     "due_at TIMESTAMP, submitted_at TIMESTAMP"
@@ -81,6 +86,8 @@ INPUTS = {
     "student_roster": STUDENT_ROSTER,
     "assignment_work": ASSIGNMENT_WORK,
     "room_timetable": ROOM_TIMETABLE,
+    "student_withdrawals": STUDENT_WITHDRAWALS,
+    "visit_events": VISIT_EVENTS,
 }
 
 # Curated tables.

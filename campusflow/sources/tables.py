@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,6 +37,19 @@ def read_table(
     return reader.load(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if nothing was ever written there.
+
+    Only a missing folder counts as such; a table that cannot be read is an error.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def overwrite_partitions(
     df: DataFrame, path: str, partition_by: Iterable[str], fmt: str = "parquet"
 ) -> None:

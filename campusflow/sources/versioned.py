@@ -17,11 +17,12 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campusflow.sources.tables import read_if_written
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -55,11 +56,8 @@ class VersionedTable:
 
     def current(self) -> Version | None:
         """The newest committed version, or ``None`` for a table never written."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            rows = log.orderBy(F.desc("version")).limit(1).collect()
-        except AnalysisException:
-            return None
+        log = read_if_written(self.spark, self.log_path, LOG_SCHEMA)
+        rows = log.orderBy(F.desc("version")).limit(1).collect() if log is not None else []
         if not rows:
             return None
         r = rows[0]

@@ -23,7 +23,10 @@ first start.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,7 @@ from campusflow.operators.dedup import keep_greatest
 from campusflow.plans.campus import window_counts
 from campusflow.sources import schemas
 from campusflow.sources.messages import decode_events
+from campusflow.sources.tables import append_table, read_if_written
 from campusflow.sources.versioned import VersionedTable
 
 LATENESS = "10 minutes"
@@ -70,7 +74,7 @@ def write_ingest_batch(table_path: str, quarantine_path: str):
         decoded = decode_events(batch).persist()
         try:
             events = decoded.where("valid").withColumn("event_date", utc_date("event_ts")).select(*EVENT_COLUMNS)
-            events.write.mode("overwrite").partitionBy("event_date").parquet(f"{table_path}/batch_id={batch_id}")
+            events.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{table_path}/batch_id={batch_id}")
             bad = decoded.where(~F.col("valid"))
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         finally:
@@ -91,7 +95,82 @@ def start_event_ingest(
 
 def read_events(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed event table; readers filter on ``event_date`` to prune days."""
-    return spark.read.schema(_EVENTS_WITH_BATCH).parquet(table_path).select(*EVENT_COLUMNS)
+    parts = [part.select(*EVENT_COLUMNS) for part in _event_parts(spark, table_path)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Files of a day are merged up to about this size.
+EVENT_FILE_BYTES = 128 << 20
+
+_MERGED_EVENTS = T.StructType([*schemas.CAMPUS_EVENTS.fields, T.StructField("run", T.StringType())])
+_MERGED_DAYS = schemas.schema_of("event_date DATE, run STRING, through_batch BIGINT")
+
+
+def _merged_days(spark: SparkSession, table_path: str) -> tuple[dict[date, str], int]:
+    """The merge run that holds each day, and the last batch merged so far (-1: none)."""
+    log = read_if_written(spark, f"{table_path}/_merged/log", _MERGED_DAYS)
+    if log is None:
+        return {}, -1
+    newest = log.groupBy("event_date").agg(F.max_by("run", "through_batch").alias("run"), F.max("through_batch").alias("through"))
+    rows = newest.collect()  # one small row per day
+    return {row.event_date: row.run for row in rows}, max((row.through for row in rows), default=-1)
+
+
+def _event_parts(spark: SparkSession, table_path: str, through_batch: int | None = None) -> list[DataFrame]:
+    """What makes up the table: batches not merged yet, and the newest merged files of every day.
+
+    Both filters use partition columns only, so replaced files are never opened.
+    """
+    days, merged = _merged_days(spark, table_path)
+    batches = spark.read.schema(_EVENTS_WITH_BATCH).parquet(table_path).where(F.col("batch_id") > merged)
+    if through_batch is not None:
+        batches = batches.where(F.col("batch_id") <= through_batch)
+    if not days:
+        return [batches]
+    run_of_day = F.create_map(*[F.lit(x) for day in days.items() for x in day])
+    files = spark.read.schema(_MERGED_EVENTS).parquet(f"{table_path}/_merged/days")
+    return [batches, files.where(F.col("run") == run_of_day[F.col("event_date")])]
+
+
+def event_files(spark: SparkSession, table_path: str, through_batch: int | None = None) -> DataFrame:
+    """Per day, the number of ``events``, of data ``files`` that a reader uses, and their ``bytes``."""
+    parts = _event_parts(spark, table_path, through_batch)
+    named = [part.select("event_date", "_metadata.file_path", "_metadata.file_size") for part in parts]
+    files = reduce(DataFrame.unionByName, named).groupBy("event_date", "file_path", "file_size").agg(F.count("*").alias("events"))
+    return files.groupBy("event_date").agg(
+        F.sum("events").alias("events"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    )
+
+
+def compact_events(spark: SparkSession, table_path: str, through_batch: int) -> None:
+    """Merge the files of every day that the batches up to ``through_batch`` added to.
+
+    Run it for batches the stream has committed; the stream may go on meanwhile.
+    The merged days are written first and then named in a log by one small file,
+    so readers see either the old files or the new ones, and a run that was cut
+    short leaves nothing behind that is read.  Nothing is deleted.
+    """
+    _, merged = _merged_days(spark, table_path)
+    if merged >= through_batch:
+        return
+    parts = _event_parts(spark, table_path, through_batch)
+    grown = [row.event_date for row in parts[0].select("event_date").distinct().collect()]
+    if not grown:
+        return
+    wanted = F.least("files", F.ceil(F.col("bytes") / EVENT_FILE_BYTES)).alias("wanted")
+    sizes = event_files(spark, table_path, through_batch).where(F.col("event_date").isin(grown)).select("event_date", wanted)
+    rows = reduce(DataFrame.unionByName, [part.select(*EVENT_COLUMNS) for part in parts])
+    share = F.pmod(F.xxhash64("topic_partition", "msg_offset"), "wanted")
+    run = f"run-{uuid.uuid4().hex}"
+    (
+        rows.join(F.broadcast(sizes), "event_date")  # one row per day
+        .repartition("event_date", share)
+        .select(*EVENT_COLUMNS)
+        .write.partitionBy("event_date")
+        .parquet(f"{table_path}/_merged/days/run={run}")
+    )
+    named = spark.createDataFrame([(day, run, through_batch) for day in grown], _MERGED_DAYS)
+    append_table(named.coalesce(1), f"{table_path}/_merged/log")
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -143,9 +222,8 @@ def _compacted(spark: SparkSession, rollup_root: str) -> VersionedTable:
 
 def _batches(spark: SparkSession, rollup_root: str, after: int | None) -> DataFrame:
     # Reading the root discovers batch_id= folders; the filter prunes older ones unread.
-    try:
-        batches = spark.read.schema(_ROLLUP_WITH_BATCH).parquet(rollup_root)
-    except AnalysisException:  # the stream has not committed a batch yet
+    batches = read_if_written(spark, rollup_root, _ROLLUP_WITH_BATCH)
+    if batches is None:  # the stream has not committed a batch yet
         batches = spark.createDataFrame([], _ROLLUP_WITH_BATCH)
     return batches if after is None else batches.where(F.col("batch_id") > F.lit(after))
 

@@ -17,7 +17,6 @@ file sink.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,7 @@ from campusflow.plans.features import (
     push_features,
 )
 from campusflow.sources import schemas
+from campusflow.sources.tables import read_if_written
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,9 +62,8 @@ def apply_push_batch(store_root: str, view: FeatureView = DRIVER_HOURLY_STATS_FR
 
 def _deltas_after(spark: SparkSession, store_root: str, after: int | None) -> DataFrame:
     # Batch folders up to ``after`` are already folded into the state; pruning skips them unread.
-    try:
-        deltas = spark.read.schema(_DELTA_SCHEMA).parquet(_deltas_path(store_root))
-    except AnalysisException:  # no batch has been applied yet
+    deltas = read_if_written(spark, _deltas_path(store_root), _DELTA_SCHEMA)
+    if deltas is None:  # no batch has been applied yet
         deltas = spark.createDataFrame([], _DELTA_SCHEMA)
     return deltas if after is None else deltas.where(F.col("batch_id") > F.lit(after))
 
