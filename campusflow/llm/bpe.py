@@ -23,6 +23,7 @@ from functools import cache
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +32,10 @@ from campusflow.llm.storage import read_corpus, schema_like, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 
-# Pieces of at most so many bytes are merged directly; longer ones are halved.
+# Pieces of at most so many bytes are merged directly, by the tokenizer library; longer ones are halved.
 LEAF = 32
 REMEMBERED = 200_000
 
-_NONE = 1 << 40  # above every rank
-
 _PIECES = regex.compile(PATTERN).findall
 # The same pattern for texts in ASCII, where the standard library's module is faster.
 _ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
@@ -151,65 +150,32 @@ class TreeEncoder:
     """Encodes and decodes with the ranks of a vocabulary; ids travel as little-endian 32-bit integers."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
-        self._code = PieceCode(lambda piece: packed([ranks[token] for token in self.piece(piece.encode())]))
+        # Merges the pair of lowest rank, from the left, until none is left.
+        self._merged = tiktoken.Encoding("leaves", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self._code = PieceCode(lambda piece: packed(self.piece(piece.encode())))
         self.encode, self.forget = self._code.encode, self._code.forget
 
-    def _merged(self, data: bytes) -> list[bytes]:
-        """Tokens of ``data`` by merging the pair of lowest rank, from the left, until none is left."""
-        if data in self._ranks:
-            return [data]
-        tokens = [data[i : i + 1] for i in range(len(data))]
-        if len(data) > 4 * LEAF:
-            return self._merged_together(tokens)
-        rank = self._ranks.get
-        ranks = [rank(a + b, _NONE) for a, b in zip(tokens, tokens[1:])]
-        while ranks and (best := min(ranks)) < _NONE:
-            i = ranks.index(best)
-            tokens[i : i + 2] = [tokens[i] + tokens[i + 1]]
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank(tokens[i] + tokens[i + 1], _NONE)
-            if i:
-                ranks[i - 1] = rank(tokens[i - 1] + tokens[i], _NONE)
-        return tokens
-
-    def _merged_together(self, tokens: list[bytes]) -> list[bytes]:
-        """The same for a wide window, all pairs of one rank at a time.
-
-        Windows only grow wide in text of a short period, which has few distinct pairs.
-        """
-        while len(tokens) > 1:
-            pairs = [a + b for a, b in zip(tokens, tokens[1:])]
-            best = min(set(pairs), key=lambda pair: self._ranks.get(pair, _NONE))
-            if best not in self._ranks:
-                break
-            merged, i = [], 0
-            while i < len(tokens):
-                joined = i < len(pairs) and pairs[i] == best
-                merged.append(best if joined else tokens[i])
-                i += 1 + joined
-            tokens = merged
-        return tokens
-
-    def _stable(self, a: bytes, b: bytes) -> bool:
-        return self._merged(a + b) == [a, b]
-
-    def join(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
-        """Tokens of the text of ``left`` followed by that of ``right``."""
+    def _text(self, ids: list[int]) -> bytes:
+        return b"".join(map(self._bytes.__getitem__, ids))
+
+    def _stable(self, a: int, b: int) -> bool:
+        return self._merged(self._text([a, b])) == [a, b]
+
+    def join(self, left: list[int], right: list[int]) -> list[int]:
+        """Ids of the text of ``left`` followed by that of ``right``."""
         before = after = 1
         while True:
             before, after = min(before, len(left)), min(after, len(right))
-            window = self._merged(b"".join(left[len(left) - before :] + right[:after]))
+            window = self._merged(self._text(left[len(left) - before :] + right[:after]))
             first = before == len(left) or self._stable(left[-before - 1], window[0])
             last = after == len(right) or self._stable(window[-1], right[after])
             if first and last:
                 return left[: len(left) - before] + window + right[after:]
             before, after = before if first else 2 * before, after if last else 2 * after
 
-    def piece(self, data: bytes) -> list[bytes]:
-        """Tokens of one match of the split pattern."""
+    def piece(self, data: bytes) -> list[int]:
+        """Ids of one match of the split pattern."""
         if len(data) <= LEAF:
             return self._merged(data)
         middle = len(data) // 2
@@ -217,14 +183,19 @@ class TreeEncoder:
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ``ids`` stand for."""
-        return b"".join(map(self._bytes.__getitem__, memoryview(ids).cast("I").tolist()))
+        return self._text(memoryview(ids).cast("I").tolist())
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file (base64 tokens with their ranks, one per line)."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 @cache
 def encoder(path: str) -> TreeEncoder:
-    """The encoder for a rank file: base64 tokens with their ranks, one per line."""
-    with open(path, "rb") as lines:
-        return TreeEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    """The encoder for a rank file."""
+    return TreeEncoder(read_ranks(path))
 
 
 def _vocabulary(path: str | None) -> str:

@@ -7,11 +7,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from campusflow.llm.bpe import PATTERN, RANKS, decode, encode, encoder
+from campusflow.llm.bpe import PATTERN, RANKS, decode, encode, encoder, read_ranks
 
 SCHEMA = "doc_id long, text string, ids string, decoded string"
-CODE = encoder(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-LIBRARY = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=CODE._ranks, special_tokens={})
+VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+CODE = encoder(VOCABULARY)
+LIBRARY = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(VOCABULARY), special_tokens={})
 
 
 def _ids(text):
