@@ -6,6 +6,10 @@ hash, and each document is then laid over the items it may hold: most of the
 item's template must agree, and the slots must be filled consistently - one
 value of the item always stands for one value in the document.
 
+Where a sentence starts, a capital letter does not tell names from other words.
+Each text therefore has two templates, one that takes such words as they are and
+one that takes every capitalised word for a name.
+
 Everything is built from DataFrame functions.
 """
 
@@ -38,12 +42,14 @@ UNITS = (
 _SIGNS = "%$€£°"
 
 
-def template(text: Column) -> Column:
+def template(text: Column, every_name: bool = False) -> Column:
     """Words of ``text`` in lower case; a slot is its mark followed by its value.
 
-    A capitalised word within a sentence counts as a name.
+    A capitalised word within a sentence counts as a name; with ``every_name``,
+    so does one at the start of a sentence.
     """
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\s\p{Lu})\p{Ll}+", f"{NAME}$0")
+    capitalised = r"\p{Lu}(?<!\p{L}\p{Lu})\p{L}*" if every_name else r"\p{Lu}(?<=[\p{Ll},;]\s\p{Lu})\p{Ll}+"
+    named = F.regexp_replace(text, capitalised, f"{NAME}$0")
     joined = F.regexp_replace(named, r"(\p{Nd})[.,:](?=\p{Nd})", "$1")
     numbered = F.regexp_replace(joined, r"\p{Nd}+", f" {NUMBER}$0 ")
     units = rf"({NUMBER}\p{{Nd}}+) +{NAME}?({'|'.join(UNITS)})(?!\p{{L}})"
@@ -52,6 +58,12 @@ def template(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(slotted), rf"[^\p{{L}}\p{{M}}\p{{N}}{_SIGNS}{NAME}-{UNIT}]+"), "")
 
 
+def _templates(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, ``every_name`` and ``words``: both templates of every text."""
+    both = [F.struct(F.lit(every).alias("every_name"), template(F.col("text"), every).alias("words")) for every in (False, True)]
+    return texts.select(key, F.inline(F.array(*both)))
+
+
 def _forms(words: Column) -> Column:
     """The template with empty slots."""
     marked = F.array_join(words, " ")
@@ -70,23 +82,23 @@ def _windows(words: Column, stride: int) -> Column:
 
 
 def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents and items with a window in common, and how far the item is ``shift``-ed in the document."""
-    forms = items.select("item_id", _forms(F.col("words")).alias("forms"))
+    """Documents and items with a window in common, and how far the item is ``shift``-ed in the document's template."""
+    forms = items.select("item_id", "every_name", _forms(F.col("words")).alias("forms"))
     literals = F.size(F.filter(F.slice("forms", F.col("window.at") + 1, WINDOW), lambda w: ~_is_slot(w)))
     known = (
-        forms.select("item_id", "forms", F.explode(_windows(F.col("forms"), 1)).alias("window"))
+        forms.select("item_id", "every_name", "forms", F.explode(_windows(F.col("forms"), 1)).alias("window"))
         .where(literals >= MIN_LITERALS)
-        .select("item_id", F.col("window.hash").alias("hash"), F.col("window.at").alias("start"))
+        .select("item_id", "every_name", F.col("window.hash").alias("hash"), F.col("window.at").alias("start"))
     )
     # One projection per step, so that no step's expression is evaluated again inside the next.
     probed = (
-        docs.select("doc_id", F.explode(F.array(template(F.col("text")))).alias("words"))
-        .select("doc_id", F.explode(F.array(_forms(F.col("words")))).alias("forms"))
-        .select("doc_id", F.explode(_windows(F.col("forms"), STRIDE)).alias("window"))
-        .select("doc_id", "window.at", "window.hash")
+        _templates(docs, "doc_id")
+        .select("doc_id", "every_name", F.explode(F.array(_forms(F.col("words")))).alias("forms"))
+        .select("doc_id", "every_name", F.explode(_windows(F.col("forms"), STRIDE)).alias("window"))
+        .select("doc_id", "every_name", "window.at", "window.hash")
     )
-    met = probed.join(broadcast_if_small(stored(known, "item-windows")), "hash")
-    return met.select("doc_id", "item_id", (F.col("at") - F.col("start")).alias("shift")).distinct()
+    met = probed.join(broadcast_if_small(stored(known, "item-windows")), ["hash", "every_name"])
+    return met.select("doc_id", "item_id", "every_name", (F.col("at") - F.col("start")).alias("shift")).distinct()
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -97,15 +109,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Items of fewer than 11 words may go unnoticed.  Missing and empty texts hold
     no item, rows without an id are not reported, and repeated rows give one.
     """
-    words = benchmark.select("item_id", template(F.col("text")).alias("words")).where("item_id IS NOT NULL")
-    items = stored(words.distinct(), "items")
+    items = stored(_templates(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), "items")
     texts = docs.select("doc_id", "text")
     found = stored(_candidates(texts, items), "benchmark-candidates")
     suspects = texts.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id", "left_semi")
     laid = (
-        suspects.select("doc_id", template(F.col("text")).alias("own"))
-        .join(found, "doc_id")
-        .join(broadcast_if_small(items), "item_id")
+        _templates(suspects, "doc_id")
+        .withColumnRenamed("words", "own")
+        .join(found, ["doc_id", "every_name"])
+        .join(broadcast_if_small(items), ["item_id", "every_name"])
     )
 
     def form(word: Column) -> Column:
@@ -123,7 +135,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         & (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.item))))
     )
     changed = F.exists("slots", lambda p: p.item != p.doc)
-    best = F.max(F.struct("n_words", (F.col("n_words") / F.col("size")).alias("share"), (~changed).alias("same"))).alias("best")
+    best = F.max(F.struct((F.col("n_words") / F.col("size")).alias("share"), "n_words", (~changed).alias("same"))).alias("best")
     return judged.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.n_words", "best.share", (~F.col("best.same")).alias("reworded")
     )

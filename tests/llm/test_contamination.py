@@ -44,6 +44,17 @@ def test_every_position_is_found(spark):
     assert {r.doc_id for r in leaks(docs, items).collect()} == set(range(9))
 
 
+def _positions(spark, item, copy):
+    """At how many of 8 positions ``copy`` is recognised as ``item``."""
+    docs = spark.createDataFrame([(i, "word " * i + copy + " and so on it goes", "", "") for i in range(8)], DOCS)
+    return leaks(docs, spark.createDataFrame([(1, item, "")], ITEMS)).count()
+
+
+def test_names_at_the_start_of_sentences(spark):
+    item = "Tom has 5 red apples. Ann has 3 green pears. Tom eats 2 apples. Ann buys 4 pears. Who has more fruit?"
+    assert _positions(spark, item, item.replace("Tom", "Ben").replace("Ann", "Eve")) == 8
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert leaks(docs, items).collect() == []
