@@ -8,7 +8,8 @@ value of the item always stands for one value in the document.
 
 Where a sentence starts, a capital letter does not tell names from other words.
 Each text therefore has two templates, one that takes such words as they are and
-one that takes every capitalised word for a name.
+one that takes every capitalised word for a name, and neighbouring ones for a
+single name, as another name may have more or fewer words.
 
 Everything is built from DataFrame functions.
 """
@@ -34,6 +35,9 @@ MIN_SHARE = 0.5
 # Marks before the value of a slot; characters for private use do not occur in words.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 
+# Ends each word of a name that may have several.
+JOINT = "\ue003"
+
 UNITS = (
     "mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "hours", "minutes", "seconds", "days",
     "weeks", "years", "miles", "feet", "inches", "pounds", "ounces", "dollars", "euros", "cents", "percent",
@@ -46,16 +50,19 @@ def template(text: Column, every_name: bool = False) -> Column:
     """Words of ``text`` in lower case; a slot is its mark followed by its value.
 
     A capitalised word within a sentence counts as a name; with ``every_name``,
-    so does one at the start of a sentence.
+    so does one at the start of a sentence, and neighbouring ones are one name.
     """
-    capitalised = r"\p{Lu}(?<!\p{L}\p{Lu})\p{L}*" if every_name else r"\p{Lu}(?<=[\p{Ll},;]\s\p{Lu})\p{Ll}+"
-    named = F.regexp_replace(text, capitalised, f"{NAME}$0")
+    if every_name:
+        words = F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{M}]\p{Lu})[\p{L}\p{M}]*", f"{NAME}$0{JOINT}")
+        named = F.regexp_replace(words, rf"{JOINT}[\s'’-]{NAME}", JOINT)
+    else:
+        named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\s\p{Lu})\p{Ll}+", f"{NAME}$0")
     joined = F.regexp_replace(named, r"(\p{Nd})[.,:](?=\p{Nd})", "$1")
     numbered = F.regexp_replace(joined, r"\p{Nd}+", f" {NUMBER}$0 ")
     units = rf"({NUMBER}\p{{Nd}}+) +{NAME}?({'|'.join(UNITS)})(?!\p{{L}})"
     measured = F.regexp_replace(F.regexp_replace(numbered, units, f"$1 {UNIT}$2"), f"[{_SIGNS}]", f" {UNIT}$0 ")
     slotted = F.when(text.rlike(rf"[\p{{Nd}}{_SIGNS}]"), measured).otherwise(named)
-    return F.array_remove(F.split(F.lower(slotted), rf"[^\p{{L}}\p{{M}}\p{{N}}{_SIGNS}{NAME}-{UNIT}]+"), "")
+    return F.array_remove(F.split(F.lower(slotted), rf"[^\p{{L}}\p{{M}}\p{{N}}{_SIGNS}{NAME}-{JOINT}]+"), "")
 
 
 def _templates(texts: DataFrame, key: str) -> DataFrame:
@@ -125,11 +132,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     places = F.sequence(F.lit(0), F.size("words") - 1)
     pairs = F.transform(
-        places, lambda i: F.struct(F.get("words", i).alias("item"), F.get("own", i + F.col("shift")).alias("doc"))
+        places,
+        lambda i: F.struct(
+            F.get("words", i).alias("item"),
+            F.get("own", i + F.col("shift")).alias("doc"),
+            # Capitalised words around the item may have joined a name at its edge.
+            (F.col("every_name") & ((i == 0) | (i == F.size("words") - 1))).alias("edge"),
+        ),
     )
     agreeing = F.filter(pairs, lambda p: form(p.item) == form(p.doc))
     compared = laid.select("doc_id", "item_id", F.size("words").alias("size"), agreeing.alias("agreeing"))
-    slots = F.array_distinct(F.filter("agreeing", lambda p: _is_slot(p.item)))
+    slots = F.array_distinct(F.filter("agreeing", lambda p: _is_slot(p.item) & ~p.edge))
     judged = compared.select("doc_id", "item_id", "size", F.size("agreeing").alias("n_words"), slots.alias("slots")).where(
         (F.col("n_words") >= MIN_SHARE * F.col("size"))
         & (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.item))))

@@ -55,6 +55,15 @@ def test_names_at_the_start_of_sentences(spark):
     assert _positions(spark, item, item.replace("Tom", "Ben").replace("Ann", "Eve")) == 8
 
 
+def test_names_of_another_length(spark):
+    item = (
+        "The train from Boston to Denver leaves at noon and reaches Boston again in the evening, "
+        "so how long does a rider from Denver wait there?"
+    )
+    assert _positions(spark, item, item.replace("Boston", "New York").replace("Denver", "Salt Lake City")) == 8
+    assert _positions(spark, item, "Problem " + item.replace("Boston", "Stratford-Upon-Avon")) == 8
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert leaks(docs, items).collect() == []
