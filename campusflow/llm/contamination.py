@@ -16,7 +16,7 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.storage import read_corpus, stored
@@ -24,14 +24,13 @@ from campusflow.operators.sizing import broadcast_if_small
 
 WINDOW = 8
 
-# Documents are probed at every fourth word, items indexed at every one, so any
-# WINDOW + STRIDE - 1 words in common contain a window that meets.
-STRIDE = 4
-
-# A window needs so many ordinary words, and so much of an item's template must agree.
+# A window needs so many ordinary words if the item has such windows, and so much of an item's template must agree.
 MIN_LITERALS = 5
 MIN_SHARE = 0.5
 
+# With every name open, fewer ordinary words than this would fit unrelated sentences.
+MIN_RENAMED_LITERALS = 3
+
 # Marks before the value of a slot; characters for private use do not occur in words.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 
@@ -46,23 +45,36 @@ UNITS = (
 _SIGNS = "%$€£°"
 
 
+_WORD = rf"\p{{L}}\p{{M}}\p{{N}}{_SIGNS}{NAME}-{JOINT}"
+
+
+def _measured(named: Column) -> Column:
+    """``named`` in lower case, with marks before numbers and units."""
+    joined = F.regexp_replace(named, r"(\p{Nd})[.,:](?=\p{Nd})", "$1")
+    numbered = F.regexp_replace(joined, r"\p{Nd}+", f" {NUMBER}$0 ")
+    units = rf"({NUMBER}\p{{Nd}}+) +{NAME}?({'|'.join(UNITS)})(?!\p{{L}})"
+    measured = F.regexp_replace(F.regexp_replace(numbered, units, f"$1 {UNIT}$2"), f"[{_SIGNS}]", f" {UNIT}$0 ")
+    return F.lower(F.when(named.rlike(rf"[\p{{Nd}}{_SIGNS}]"), measured).otherwise(named))
+
+
+def _every_name(text: Column) -> Column:
+    """``text`` with a mark before every run of capitalised words."""
+    words = F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{M}]\p{Lu})[\p{L}\p{M}]*", f"{NAME}$0{JOINT}")
+    return F.regexp_replace(words, rf"{JOINT}[\s'’-]{NAME}", JOINT)
+
+
+def _split(marked: Column) -> Column:
+    return F.array_remove(F.split(marked, f"[^{_WORD}]+"), "")
+
+
 def template(text: Column, every_name: bool = False) -> Column:
     """Words of ``text`` in lower case; a slot is its mark followed by its value.
 
     A capitalised word within a sentence counts as a name; with ``every_name``,
     so does one at the start of a sentence, and neighbouring ones are one name.
     """
-    if every_name:
-        words = F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{M}]\p{Lu})[\p{L}\p{M}]*", f"{NAME}$0{JOINT}")
-        named = F.regexp_replace(words, rf"{JOINT}[\s'’-]{NAME}", JOINT)
-    else:
-        named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\s\p{Lu})\p{Ll}+", f"{NAME}$0")
-    joined = F.regexp_replace(named, r"(\p{Nd})[.,:](?=\p{Nd})", "$1")
-    numbered = F.regexp_replace(joined, r"\p{Nd}+", f" {NUMBER}$0 ")
-    units = rf"({NUMBER}\p{{Nd}}+) +{NAME}?({'|'.join(UNITS)})(?!\p{{L}})"
-    measured = F.regexp_replace(F.regexp_replace(numbered, units, f"$1 {UNIT}$2"), f"[{_SIGNS}]", f" {UNIT}$0 ")
-    slotted = F.when(text.rlike(rf"[\p{{Nd}}{_SIGNS}]"), measured).otherwise(named)
-    return F.array_remove(F.split(F.lower(slotted), rf"[^\p{{L}}\p{{M}}\p{{N}}{_SIGNS}{NAME}-{JOINT}]+"), "")
+    within = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\s\p{Lu})\p{Ll}+", f"{NAME}$0")
+    return _split(_measured(_every_name(text) if every_name else within))
 
 
 def _templates(texts: DataFrame, key: str) -> DataFrame:
@@ -71,40 +83,64 @@ def _templates(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.inline(F.array(*both)))
 
 
-def _forms(words: Column) -> Column:
-    """The template with empty slots."""
-    marked = F.array_join(words, " ")
-    return F.split(F.regexp_replace(marked, f"([{NAME}-{UNIT}])[^ ]+", "$1"), " ")
+def _forms(texts: DataFrame, key: str) -> DataFrame:
+    """The templates as they are compared, one row of ``forms`` for each way.
+
+    Names and numbers are open with ``every_name``; without it only numbers and
+    units are, and a second row has the actual words and numbers.
+    """
+    # One projection per step, so that no step's expression is evaluated again inside the next.
+    both = [
+        F.struct(F.lit(every).alias("every_name"), _measured(named).alias("marked"))
+        for every, named in ((False, F.col("text")), (True, _every_name(F.col("text"))))
+    ]
+    marked = texts.where("text IS NOT NULL").select(key, F.inline(F.array(*both)))
+    opened = F.regexp_replace("marked", f"([{NAME}-{UNIT}])[{_WORD}]+", "$1")
+    exact = F.regexp_replace("marked", f"[{NUMBER}{UNIT}]", "")
+    numbers = ~F.col("every_name") & (F.col("marked").contains(NUMBER) | F.col("marked").contains(UNIT))
+    ways = F.when(numbers, F.array(opened, exact)).otherwise(F.array(opened))
+    lines = marked.select(key, "every_name", F.explode(ways).alias("line"))
+    return lines.select(key, "every_name", F.explode(F.array(_split(F.col("line")))).alias("forms"))
 
 
 def _is_slot(word: Column) -> Column:
     return F.substring(word, 1, 1).isin(NAME, NUMBER, UNIT)
 
 
-def _windows(words: Column, stride: int) -> Column:
-    """Place (from 0) and hash of every ``stride``-th window of ``words``."""
-    places = F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride))
-    found = F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("hash")))
-    return F.when(F.size(words) >= WINDOW, found)
+def _hash(length: int) -> Column:
+    """Hash of the ``length`` words of ``forms`` from place ``at``, or of those that are left."""
+    return F.xxhash64(*[F.get("forms", F.col("at") + i) for i in range(length)])
 
 
-def _candidates(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents and items with a window in common, and how far the item is ``shift``-ed in the document's template."""
-    forms = items.select("item_id", "every_name", _forms(F.col("words")).alias("forms"))
-    literals = F.size(F.filter(F.slice("forms", F.col("window.at") + 1, WINDOW), lambda w: ~_is_slot(w)))
-    known = (
-        forms.select("item_id", "every_name", "forms", F.explode(_windows(F.col("forms"), 1)).alias("window"))
-        .where(literals >= MIN_LITERALS)
-        .select("item_id", "every_name", F.col("window.hash").alias("hash"), F.col("window.at").alias("start"))
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """Windows by which items are found: ``hash``, their ``length`` and where they ``start``.
+
+    Items shorter than a window have none.  An item whose windows all have
+    few ordinary words is found by those that have most.
+    """
+    length = F.least(F.lit(WINDOW), F.size("forms"))
+    placed = _forms(benchmark, "item_id").where(F.size("forms") >= WINDOW).select("*", length.alias("length"), F.posexplode("forms").alias("at", "word"))
+    literals = F.size(F.filter(F.slice("forms", F.col("at") + 1, F.col("length")), lambda w: ~_is_slot(w)))
+    whole = placed.where(F.col("at") + F.col("length") <= F.size("forms")).withColumn("literals", literals)
+    most = F.max("literals").over(Window.partitionBy("item_id", "every_name", "forms"))
+    least = F.when(F.col("every_name"), MIN_RENAMED_LITERALS).otherwise(1)
+    chosen = whole.withColumn("most", most).where(
+        (F.col("literals") >= F.least(F.lit(MIN_LITERALS), "most")) & (F.col("literals") >= least)
     )
-    # One projection per step, so that no step's expression is evaluated again inside the next.
-    probed = (
-        _templates(docs, "doc_id")
-        .select("doc_id", "every_name", F.explode(F.array(_forms(F.col("words")))).alias("forms"))
-        .select("doc_id", "every_name", F.explode(_windows(F.col("forms"), STRIDE)).alias("window"))
-        .select("doc_id", "every_name", "window.at", "window.hash")
+    return chosen.select("item_id", "every_name", _hash(WINDOW).alias("hash"), "length", F.col("at").alias("start"))
+
+
+def _candidates(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents and items with a window in common, and how far the item is ``shift``-ed in the document's template."""
+    known = stored(_item_windows(benchmark).distinct(), "item-windows")
+    lengths = {WINDOW} | {r.length for r in known.select("length").distinct().collect()}
+    placed = _forms(docs, "doc_id").select(
+        "doc_id", "every_name", "forms", F.posexplode("forms").alias("at", "word")
     )
-    met = probed.join(broadcast_if_small(stored(known, "item-windows")), ["hash", "every_name"])
+    hashes = [_hash(n) for n in sorted(lengths)]
+    found = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
+    probed = placed.select("doc_id", "every_name", "at", found.alias("hash"))
+    met = probed.join(broadcast_if_small(known), ["hash", "every_name"])
     return met.select("doc_id", "item_id", "every_name", (F.col("at") - F.col("start")).alias("shift")).distinct()
 
 
@@ -113,12 +149,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``n_words`` of the item's template agree, which are ``share`` of it;
     ``reworded`` tells that a slot is filled with another value than in the item.
-    Items of fewer than 11 words may go unnoticed.  Missing and empty texts hold
-    no item, rows without an id are not reported, and repeated rows give one.
+    Items of fewer than 8 words may go unnoticed; with other names, an item needs three
+    ordinary words.  Missing and empty texts hold no item, rows without an id are
+    not reported, and repeated rows give one.
     """
-    items = stored(_templates(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), "items")
+    benchmark = benchmark.where("item_id IS NOT NULL")
+    items = stored(_templates(benchmark, "item_id").distinct(), "items")
     texts = docs.select("doc_id", "text")
-    found = stored(_candidates(texts, items), "benchmark-candidates")
+    found = stored(_candidates(texts, benchmark), "benchmark-candidates")
     suspects = texts.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id", "left_semi")
     laid = (
         _templates(suspects, "doc_id")
@@ -130,6 +168,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def form(word: Column) -> Column:
         return F.when(_is_slot(word), F.substring(word, 1, 1)).otherwise(word)
 
+    def value(word: Column) -> Column:
+        return F.translate(word, NAME + NUMBER + UNIT, "")
+
     places = F.sequence(F.lit(0), F.size("words") - 1)
     pairs = F.transform(
         places,
@@ -140,12 +181,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             (F.col("every_name") & ((i == 0) | (i == F.size("words") - 1))).alias("edge"),
         ),
     )
-    agreeing = F.filter(pairs, lambda p: form(p.item) == form(p.doc))
+    agreeing = F.filter(pairs, lambda p: (form(p.item) == form(p.doc)) | (value(p.item) == value(p.doc)))
     compared = laid.select("doc_id", "item_id", F.size("words").alias("size"), agreeing.alias("agreeing"))
-    slots = F.array_distinct(F.filter("agreeing", lambda p: _is_slot(p.item) & ~p.edge))
-    judged = compared.select("doc_id", "item_id", "size", F.size("agreeing").alias("n_words"), slots.alias("slots")).where(
+    filled = F.transform(
+        F.filter("agreeing", lambda p: _is_slot(p.item)),
+        lambda p: F.struct(value(p.item).alias("item"), value(p.doc).alias("doc"), p.edge.alias("edge")),
+    )
+    judged = compared.select("doc_id", "item_id", "size", F.size("agreeing").alias("n_words"), filled.alias("slots"))
+    inner = F.array_distinct(F.filter("slots", lambda p: ~p.edge))
+    judged = judged.where(
         (F.col("n_words") >= MIN_SHARE * F.col("size"))
-        & (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda p: p.item))))
+        & (F.size(inner) == F.size(F.array_distinct(F.transform(inner, lambda p: p.item))))
     )
     changed = F.exists("slots", lambda p: p.item != p.doc)
     best = F.max(F.struct((F.col("n_words") / F.col("size")).alias("share"), "n_words", (~changed).alias("same"))).alias("best")

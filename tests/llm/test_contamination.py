@@ -64,6 +64,12 @@ def test_names_of_another_length(spark):
     assert _positions(spark, item, "Problem " + item.replace("Boston", "Stratford-Upon-Avon")) == 8
 
 
+def test_items_mostly_of_numbers(spark):
+    item = "Compute 12 + 35 - 48 + 19 - 27 + 64 - 5 + 3."
+    assert _positions(spark, item, item) == 8
+    assert _positions(spark, item, "12 + 35 - 48 + 20 - 27 + 64 - 5 + 3.") == 0
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert leaks(docs, items).collect() == []
