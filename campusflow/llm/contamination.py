@@ -115,11 +115,11 @@ def _hash(length: int) -> Column:
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """Windows by which items are found: ``hash``, their ``length`` and where they ``start``.
 
-    Items shorter than a window have none.  An item whose windows all have
+    An item shorter than a window is one window.  An item whose windows all have
     few ordinary words is found by those that have most.
     """
     length = F.least(F.lit(WINDOW), F.size("forms"))
-    placed = _forms(benchmark, "item_id").where(F.size("forms") >= WINDOW).select("*", length.alias("length"), F.posexplode("forms").alias("at", "word"))
+    placed = _forms(benchmark, "item_id").select("*", length.alias("length"), F.posexplode("forms").alias("at", "word"))
     literals = F.size(F.filter(F.slice("forms", F.col("at") + 1, F.col("length")), lambda w: ~_is_slot(w)))
     whole = placed.where(F.col("at") + F.col("length") <= F.size("forms")).withColumn("literals", literals)
     most = F.max("literals").over(Window.partitionBy("item_id", "every_name", "forms"))
@@ -149,7 +149,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``n_words`` of the item's template agree, which are ``share`` of it;
     ``reworded`` tells that a slot is filled with another value than in the item.
-    Items of fewer than 8 words may go unnoticed; with other names, an item needs three
+    Exact copies are found at any length; with other names, an item needs three
     ordinary words.  Missing and empty texts hold no item, rows without an id are
     not reported, and repeated rows give one.
     """

@@ -70,6 +70,13 @@ def test_items_mostly_of_numbers(spark):
     assert _positions(spark, item, "12 + 35 - 48 + 20 - 27 + 64 - 5 + 3.") == 0
 
 
+def test_short_items(spark):
+    for item in ("What is the sum of 12, 35, 48, 19, 27 and 64?", "Which river flows through the old town of Bern?", "Is seven a prime?"):
+        assert _positions(spark, item, item) == 8
+    assert _positions(spark, "What is 5 + 3?", "What is 7 + 9?") == 8
+    assert _positions(spark, "Is seven a prime?", "Is seven a number?") == 0
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert leaks(docs, items).collect() == []
