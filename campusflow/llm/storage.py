@@ -38,13 +38,13 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
     pa.default_memory_pool().release_unused()
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
+def stored(df: DataFrame, job: str, *partition_by: str) -> DataFrame:
+    """``df`` written to the shared folder, in one folder per value of ``partition_by``, and read back.
 
     Later steps then start from files that every executor can reach, so a lost
     executor costs a read rather than the steps before.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
