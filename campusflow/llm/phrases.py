@@ -46,7 +46,7 @@ SHARDS = 3
 TABLE_BITS = 1 << 25
 
 # Texts are handled together up to this many bytes; longer ones in parts.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 
 _GAP = re.compile(rb"[ \t-\r.,;:!?]")
 _WORD = re.compile(rb"[^ \t-\r.,;:!?]+")
