@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.storage import read_corpus, schema_like, slices, utf8
@@ -27,7 +27,7 @@ BATCH = 128
 # Texts are scored together up to this many bytes, longer ones in parts; a multiple of STEPS.
 BLOCK = 1 << 18
 
-# Bounds of the labelled sample: texts in all, spread evenly over the most frequent languages.
+# The labelled sample: about so many texts in all, spread evenly over the most frequent languages.
 SAMPLE_TEXTS = 2000
 LANGUAGES = 200
 
@@ -149,16 +149,16 @@ def fit_languages(docs: DataFrame, chosen: Column | None = None) -> LanguageNetw
     """
     chosen = fold(FOLDS) != HELD_OUT if chosen is None else chosen
     fit = F.col("lang").isNotNull() & chosen & has_letter("text") & (F.octet_length("text") <= SAMPLE_BYTES)
-    known = docs.where(fit).select("doc_id", F.col("lang").cast("string").alias("lang"))
+    lang = F.col("lang").cast("string")
+    known = docs.where(fit).select("doc_id", lang.alias("lang"), utf8("text").alias("text"))
     most = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     languages = sorted(row.lang for row in most)
     if not languages:
         return LanguageNetwork([])
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = known.where(F.col("lang").isin(languages)).withColumn("rank", F.row_number().over(order))
-    sample = ranked.where(F.col("rank") <= SAMPLE_TEXTS // len(languages)).select("doc_id", "lang").distinct()
-    texts = docs.where(fit).select("doc_id", F.col("lang").cast("string").alias("lang"), utf8("text").alias("text"))
-    rows = texts.join(F.broadcast(sample), ["doc_id", "lang"]).limit(2 * SAMPLE_TEXTS).collect()
+    # Of a language's documents, the hash of the id picks about its share of the sample.
+    count = F.create_map(*[F.lit(value) for row in most for value in (row.lang, row["count"])])[F.col("lang")]
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), count) < SAMPLE_TEXTS // len(languages))
+    rows = sample.limit(2 * SAMPLE_TEXTS).collect()
     pairs = sorted((row.lang, bytes(row.text)) for row in rows)
     labels = np.searchsorted(languages, [lang for lang, _ in pairs])
     return LanguageNetwork(languages).fit([text for _, text in pairs], labels)
