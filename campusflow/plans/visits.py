@@ -19,15 +19,22 @@ from campusflow.sources.tables import read_input
 LEFT = "left_classroom"
 
 
-def _stays(events: DataFrame) -> DataFrame:
-    """First entry and last exit per visit, room and student; NULL where there was none."""
+def visit_times(events: DataFrame, *keys: str | Column) -> DataFrame:
+    """First entry (``entered_at``) and last exit (``left_at``) per ``keys``; NULL where there was none.
+
+    Events without a time or room, and of other kinds, don't count.
+    """
     entered, left = (F.when(F.col("event_type") == kind, F.col("event_ts")) for kind in (ENTERED, LEFT))
     known = events.where(F.col("event_ts").isNotNull() & F.col("room_id").isNotNull() & F.col("event_type").isin(ENTERED, LEFT))
-    return known.groupBy("visit_id", "room_id", "student_id").agg(F.min(entered).alias("entry"), F.max(left).alias("exit"))
+    return known.groupBy(*keys).agg(F.min(entered).alias("entered_at"), F.max(left).alias("left_at"))
+
+
+def _stays(events: DataFrame) -> DataFrame:
+    return visit_times(events, "visit_id", "room_id", "student_id")
 
 
 def _visits(stays: DataFrame) -> DataFrame:
-    whole = stays.groupBy("visit_id", "room_id").agg(F.min("entry").alias("entered_at"), F.max("exit").alias("left_at"))
+    whole = stays.groupBy("visit_id", "room_id").agg(F.min("entered_at").alias("entered_at"), F.max("left_at").alias("left_at"))
     return whole.where("left_at > entered_at")
 
 
@@ -37,18 +44,26 @@ def visits(events: DataFrame) -> DataFrame:
 
 
 def room_occupancy(events: DataFrame, width: str = ROLLUP_WIDTH) -> DataFrame:
-    """People present at the start of each window and at its fullest moment, per room.
+    """People present at the start of each window and at its fullest moment, per room."""
+    return occupancy(visit_moves(visits(events)), width)
 
-    Visits become arrivals and departures, which are summed up per moment and
-    then per window.  Only these sums - one row per room and window - are carried
-    from window to window, so a crowded room costs no more than others and a long
-    visit isn't copied into every window it spans.
-    """
+
+def visit_moves(visits: DataFrame) -> DataFrame:
+    """Arrivals and departures: ``people`` more or fewer in a room from the moment ``at`` on."""
 
     def move(at: str, people: int) -> Column:
         return F.struct(F.col(at).alias("at"), F.lit(people).alias("people"))
 
-    moves = visits(events).select("room_id", F.inline(F.array(move("entered_at", 1), move("left_at", -1))))
+    return visits.select("room_id", F.inline(F.array(move("entered_at", 1), move("left_at", -1))))
+
+
+def occupancy(moves: DataFrame, width: str = ROLLUP_WIDTH) -> DataFrame:
+    """People present per room and window, from their arrivals and departures.
+
+    These are summed up per moment and then per window.  Only these sums - one row per room and window - are carried
+    from window to window, so a crowded room costs no more than others and a long
+    visit isn't copied into every window it spans.
+    """
     moments = moves.groupBy("room_id", F.window("at", width).start.alias("event_time"), "at").agg(F.sum("people").alias("people"))
     within = Window.partitionBy("room_id", "event_time").orderBy("at")
     opening = F.coalesce(F.sum(F.when(F.col("at") == F.col("event_time"), F.col("people"))), F.lit(0))

@@ -24,6 +24,7 @@ first start.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -53,21 +54,24 @@ def read_messages(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
+    """Run ``writer`` until the messages present are used up, or twice a minute for good."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
 _EVENTS_WITH_BATCH = T.StructType([*schemas.CAMPUS_EVENTS.fields, T.StructField("batch_id", T.LongType())])
 
 
-def write_ingest_batch(table_path: str, quarantine_path: str):
+def write_ingest_batch(
+    table_path: str, quarantine_path: str, and_then: Callable[[DataFrame, int], None] | None = None
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer landing one micro-batch into both tables.
 
     The batch is decoded once and kept while both outputs are written: valid
     events under ``batch_id=<n>/event_date=<day>``, invalid and corrupt
     messages (with partition and offset) under ``batch_id=<n>``.  A batch
     replayed after a failure rewrites exactly its own folders, so every
-    message lands once.
+    message lands once.  ``and_then`` gets the batch's valid events too.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -77,6 +81,8 @@ def write_ingest_batch(table_path: str, quarantine_path: str):
             events.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(f"{table_path}/batch_id={batch_id}")
             bad = decoded.where(~F.col("valid"))
             bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            if and_then is not None:
+                and_then(decoded.where("valid"), batch_id)
         finally:
             decoded.unpersist()
 
@@ -84,13 +90,17 @@ def write_ingest_batch(table_path: str, quarantine_path: str):
 
 
 def start_event_ingest(
-    messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, available_now: bool = False
+    messages: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    and_then: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the ingest job: one read and one decode of the topic per micro-batch, two outputs."""
-    writer = messages.writeStream.foreachBatch(write_ingest_batch(table_path, quarantine_path)).option(
-        "checkpointLocation", checkpoint
-    )
-    return _trigger(writer, available_now).start()
+    """Start the ingest job: one read and one decode of the topic per micro-batch, two outputs or more."""
+    write = write_ingest_batch(table_path, quarantine_path, and_then)
+    writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return trigger(writer, available_now).start()
 
 
 def read_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -210,7 +220,7 @@ def start_rollup(
         .foreachBatch(write_rollup_batch(rollup_root))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 _ROLLUP_WITH_BATCH = T.StructType([*schemas.ROLLUP_5M.fields, T.StructField("batch_id", T.LongType())])

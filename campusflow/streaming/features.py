@@ -32,6 +32,7 @@ from campusflow.plans.features import (
 )
 from campusflow.sources import schemas
 from campusflow.sources.tables import read_if_written
+from campusflow.streaming.events import trigger
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,8 +99,7 @@ def start_push_stream(
 ) -> StreamingQuery:
     """Apply the push stream to the online table under ``store_root``."""
     writer = pushes.writeStream.foreachBatch(apply_push_batch(store_root)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return trigger(writer, available_now).start()
 
 
 def start_online_lookup(
@@ -112,8 +112,7 @@ def start_online_lookup(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(out_path)
+    return trigger(writer, available_now).start(out_path)
 
 
 ONLINE_LOOKUP_SCHEMA = schemas.schema_of(
