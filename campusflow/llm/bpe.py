@@ -53,18 +53,32 @@ _STOPS = frozenset([f"{_BARE},", f"{_BARE}.", f"{_BARE}.\n"])
 
 
 class Remembered(dict):
-    """Ids of single pieces by their text; starts anew when it holds ``REMEMBERED`` of them."""
+    """Ids of single pieces by their text, for about the last ``REMEMBERED`` pieces.
+
+    When half of these are held, they become the older half.  Pieces that occur
+    again are taken over from there, so frequent ones are never looked up twice.
+    """
 
     def __init__(self, ids: Callable[[str], bytes]):
         super().__init__()
         self._ids = ids
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._ids(piece)
+        if len(self) >= REMEMBERED // 2:
+            self._older = dict(self)
             self.clear()
-        ids = self[piece] = self._ids(piece)
+        self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Free all pieces."""
+        self._older = {}
+        self.clear()
+
 
 class Words(Remembered):
     """Ids by word: of a space and the word, or without the space if the word starts with ``_BARE``.
@@ -92,9 +106,9 @@ class Words(Remembered):
         """Ids of any text, piece by piece."""
         return b"".join(map(self._pieces.__getitem__, split(text)))
 
-    def clear(self) -> None:
-        super().clear()
-        self._pieces.clear()
+    def forget(self) -> None:
+        super().forget()
+        self._pieces.forget()
 
 
 class PieceCode:
@@ -122,7 +136,7 @@ class PieceCode:
 
     def forget(self) -> None:
         """Free the pieces met so far; tasks do so at their end, as idle workers keep their memory."""
-        self._words.clear()
+        self._words.forget()
 
 
 def _evenly_spaced(text: str) -> bool:

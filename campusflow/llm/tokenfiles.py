@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from campusflow.llm import eliasfano
-from campusflow.llm.bpe import PieceCode, packed
+from campusflow.llm.bpe import PieceCode
 from campusflow.llm.eliasfano import EliasFano
 from campusflow.llm.storage import read_corpus, stored
 from campusflow.session import run_dir
@@ -59,11 +59,16 @@ def _encoder(path: str) -> PieceCode:
 
     The library encodes each piece when it first occurs.
     """
-    model, characters = Tokenizer.from_file(path).model, _byte_characters()
+    tokenizer, characters = Tokenizer.from_file(path), _byte_characters()
+    tokenize, space = tokenizer.model.tokenize, characters[32]
+    whole = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def ids(piece: str) -> bytes:
-        tokens = model.tokenize(piece.encode().decode("latin-1").translate(characters))
-        return packed([token.id for token in tokens])
+        if piece[1:].isalnum() and piece.isascii():  # only the first character may be another than it stands for
+            written = piece.replace(" ", space)
+        else:
+            written = piece.encode().decode("latin-1").translate(characters)
+        return b"".join([whole[token.id] for token in tokenize(written)])
 
     return PieceCode(ids)
 
