@@ -244,7 +244,9 @@ def frequent_phrases(
         counts = _shard_counts(shard, now, then, scan < shards, longest).withColumn("since", F.lit(scan))
         if totals is not None:  # phrases whose cycle isn't over
             counts = counts.unionByName(totals.where(F.col("since") > scan - shards))
-        totals = stored(counts.groupBy("code").agg(F.sum("n").alias("n"), F.min("since").alias("since")), "phrase-counts")
+        summed = counts.groupBy("code").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+        # Of phrases whose cycle ends with this scan, only the frequent ones are still needed.
+        totals = stored(summed.where((F.col("n") >= least) | (F.col("since") > scan + 1 - shards)), "phrase-counts")
         known.append(now.with_codes(totals.where(F.col("n") >= least)))
     named = _named(texts.select("lang", "text"), known[-1], longest)
     found = named.groupBy("lang", "phrase").agg(F.first("size").alias("size"), F.sum("n").alias("n"))
