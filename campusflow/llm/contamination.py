@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusflow.llm.storage import read_corpus, stored
+from campusflow.llm.storage import by_key, document_key, read_corpus, stored
 from campusflow.operators.sizing import broadcast_if_small
 
 WINDOW = 8
@@ -31,6 +31,10 @@ MIN_SHARE = 0.5
 # With every name open, fewer ordinary words than this would fit unrelated sentences.
 MIN_RENAMED_LITERALS = 3
 
+# Item windows (five numbers each) that may be broadcast.  For more, words of documents are first sifted by this many bits.
+BROADCAST_WINDOWS = 200_000
+SIEVE_BITS = 1 << 26
+
 # Marks before the value of a slot; characters for private use do not occur in words.
 NAME, NUMBER, UNIT = "\ue000", "\ue001", "\ue002"
 
@@ -130,6 +134,23 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     return chosen.select("item_id", "every_name", _hash(WINDOW).alias("hash"), "length", F.col("at").alias("start"))
 
 
+def _place(value: Column) -> Column:
+    """Where a hash stands in a table of ``SIEVE_BITS`` bits, in words of 64."""
+    return F.shiftrightunsigned(value.bitwiseAND(SIEVE_BITS - 1), 6)
+
+
+def _sifted(probed: DataFrame, known: DataFrame) -> DataFrame:
+    """``probed`` without most of the rows whose ``hash`` is not in ``known``.
+
+    The hashes are kept as single bits, so what is broadcast has at most
+    ``SIEVE_BITS / 64`` rows of two numbers, however many items there are.
+    """
+    bit = F.expr("shiftleft(1L, cast(hash & 63 AS INT))")
+    bits = stored(known.groupBy(_place(F.col("hash")).alias("place")).agg(F.bit_or(bit).alias("bits")), "window-bits")
+    met = probed.withColumn("place", _place(F.col("hash"))).join(F.broadcast(bits), "place")
+    return met.where(F.col("bits").bitwiseAND(bit) != 0).drop("place", "bits")
+
+
 def _candidates(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents and items with a window in common, and how far the item is ``shift``-ed in the document's template."""
     known = stored(_item_windows(benchmark).distinct(), "item-windows")
@@ -140,7 +161,9 @@ def _candidates(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hashes = [_hash(n) for n in sorted(lengths)]
     found = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
     probed = placed.select("doc_id", "every_name", "at", found.alias("hash"))
-    met = probed.join(broadcast_if_small(known), ["hash", "every_name"])
+    if known.count() > BROADCAST_WINDOWS:
+        probed = _sifted(probed, known)  # before the shuffle that the join then needs
+    met = probed.join(broadcast_if_small(known, BROADCAST_WINDOWS), ["hash", "every_name"])
     return met.select("doc_id", "item_id", "every_name", (F.col("at") - F.col("start")).alias("shift")).distinct()
 
 
@@ -201,9 +224,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    holding = stored(leaks(docs, benchmark).select("doc_id").distinct(), "documents-with-items")
-    return docs.join(broadcast_if_small(holding), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item, also those without an id or with another text's."""
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    holding = stored(leaks(keyed, benchmark).select("doc_id").distinct(), "documents-with-items")
+    return by_key(docs, holding, "left_anti")
 
 
 def run_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -26,8 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import components
-from campusflow.llm.storage import read_corpus, schema_like, slices, stored, utf8
-from campusflow.operators.sizing import broadcast_if_small
+from campusflow.llm.storage import by_key, document_key, read_corpus, schema_like, slices, stored, utf8
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -188,17 +187,19 @@ def near_duplicates(
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with only the document of least id from every group of near duplicates.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Documents are told apart by id and text: of different texts that share an
+    id, only the copies go.  One without an id stays if its group has none with
+    an id.  Of repeated rows one stays.
     """
-    groups = stored(near_duplicates(docs, shingle_words, max_distance).select("doc_id", "component_id"), "groups")
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    left = docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = stored(repeated, "repeated-ids")
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    groups = near_duplicates(keyed, shingle_words, max_distance).select("doc_id", "component_id")
+    groups = stored(groups.groupBy("doc_id", "component_id").count(), "groups")
+    left = by_key(docs, stored(groups.where("doc_id <> component_id").select("doc_id"), "copies"), "left_anti")
+    repeated = stored(groups.where("doc_id = component_id AND count > 1").select("doc_id"), "repeated-rows")
     if repeated.isEmpty():
         return left
-    single, again = (left.join(repeated, "doc_id", how).select(*docs.columns) for how in ("left_anti", "left_semi"))
-    return single.unionByName(again.dropDuplicates(["doc_id"]))
+    again = by_key(left, repeated, "left_semi").select(F.struct("*").alias("row"), document_key().alias("key"))
+    return by_key(left, repeated, "left_anti").unionByName(again.dropDuplicates(["key"]).select("row.*"))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campusflow.operators.sizing import broadcast_if_small
 from campusflow.session import run_dir
 
 
@@ -22,6 +23,20 @@ def utf8(name: str) -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
 
 
+def document_key() -> Column:
+    """What tells documents apart: their id, which may be missing, and a checksum of the text, as texts may share an id.
+
+    The parts make one value that is never missing; those without an id sort last.
+    """
+    return F.struct(F.isnull("doc_id").alias("nameless"), F.col("doc_id"), F.xxhash64(utf8("text")).alias("sum"))
+
+
+def by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose key is in the one column of ``keys`` (``left_semi``), or the others (``left_anti``)."""
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
+    return rows.join(broadcast_if_small(keys.toDF("key")), "key", how).select("row.*")
+
+
 def schema_like(df: DataFrame, names: list[str], added: str) -> T.StructType:
     """The fields ``names`` of ``df``, then those that the DDL text ``added`` declares."""
     return T.StructType([df.schema[name] for name in names] + T.StructType.fromDDL(added).fields)

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from campusflow.llm import contamination
 from campusflow.llm.contamination import NAME, NUMBER, UNIT, decontaminated, leaks, template
 
 DOCS = "doc_id long, text string, item_id string, words string"
@@ -35,7 +36,22 @@ def test_finds_changed_questions_and_leaves_others(spark):
     assert found == {(1, 10): (1.0, False), (2, 10): (1.0, True), (7, 11): (1.0, False)}
     left = decontaminated(docs, items)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} == {3, 4, 5, 6, 8, None}
+    assert {r.doc_id for r in left.collect()} == {3, 4, 5, 6, 8}
+
+
+def test_of_texts_that_share_an_id_only_those_with_items_go(spark):
+    docs = spark.createDataFrame([(1, QUESTION, "", ""), (1, "clean", "", ""), (None, QUESTION, "", ""), (None, None, "", "")], DOCS)
+    left = decontaminated(docs, spark.createDataFrame([(10, QUESTION, "x")], ITEMS))
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(1, "clean"), (None, None)}
+
+
+def test_many_items_give_the_same(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word {t} word", "", "") for i, t in enumerate((QUESTION, CHANGED, OTHER, "clean"))], DOCS)
+    items = spark.createDataFrame([(10, QUESTION, "x"), (11, OTHER, "x")], ITEMS)
+    few = sorted(map(tuple, leaks(docs, items).collect()))
+    monkeypatch.setattr(contamination, "BROADCAST_WINDOWS", 3)
+    monkeypatch.setattr(contamination, "SIEVE_BITS", 256)
+    assert sorted(map(tuple, leaks(docs, items).collect())) == few and len(few) == 3
 
 
 def test_every_position_is_found(spark):

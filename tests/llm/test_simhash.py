@@ -77,7 +77,16 @@ def test_repeated_rows_and_empty_table(spark):
     assert near_duplicates(empty).collect() == []
     twice = spark.createDataFrame([(7, "a b c d e", "x"), (7, "a b c d e", "x"), (9, "A b c d e", "y")], SCHEMA)
     assert [r.component_id for r in near_duplicates(twice).collect()] == [7, 7, 7]
-    nameless = spark.createDataFrame([(None, "a b c d e", None)], SCHEMA)
-    left = one_of_each(twice.unionByName(nameless))
+    left = one_of_each(twice)
     assert left.columns == ["doc_id", "text", "fp"]
-    assert {r.doc_id for r in left.collect()} == {7, None} and left.count() == 2
+    assert [r.doc_id for r in left.collect()] == [7]
+
+
+def test_of_texts_that_share_an_id_only_copies_go(spark):
+    rows = [
+        (1, "a b c d e", "x"), (2, "a b c d e", "x"), (2, "some other text of its own", "x"), (3, "some other text of its own", "y"),
+        (None, "a b c d e", "x"), (None, "one more that has no id", "x"), (None, "one more that has no id", "x"), (4, None, "x"), (4, "", "x"),
+    ]
+    left = one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    kept = sorted((r.doc_id or 0, r.text or "") for r in left)
+    assert kept == [(0, "one more that has no id"), (1, "a b c d e"), (2, "some other text of its own"), (4, "")]
