@@ -33,7 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS = "byte_bpe_50k.tiktoken"
 
 # Pieces of at most so many bytes are merged directly, by the tokenizer library; longer ones are halved.
-LEAF = 32
+LEAF = 8
 REMEMBERED = 200_000
 
 _PIECES = regex.compile(PATTERN).findall
