@@ -3,8 +3,8 @@
 A page of any size is handled as rows of at most ``CHUNK_BYTES``: its record's
 id, a chunk number, the bytes, and the running size and SHA-1 of the payload up
 to there.  Large payloads are archived as segments (a response record and its
-continuations), one per chunk, so neither writing nor reading an archive holds
-more than a chunk of it.
+continuations), one per chunk.  Reading an archive holds no more than a chunk of
+it; writing holds one page at a time, whole.
 
 Of pages with equal payloads one is stored and the others become revisit records
 that refer to it.  Files are gzip-compressed and written and read by Spark.
