Daily feature history (grade_training_set): deal daily sums by student before spreading them

Symptom: building the daily student features shuffled far more data than it read.
Evidence: daily sums were first spread to up to 30 snapshot days each and then shuffled, once for grades and once for attendance, and joined; 272 MB written and 473 MB read by shuffles for grade_training_set over 0.03 GB, up to 94 MB of execution memory in a task.
Fix: the daily sums of both tables are stacked and dealt by student first; spreading and adding them up then needs neither a shuffle nor a join. A student has at most one row per day and table by then, so busy students don't burden a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 883 s, shuffle 3.39 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 5064 -> 3490 s, shuffle 19.69 -> 12.79 GB, spill 4.11 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 68 -> 19 s, peak JVM execution memory of a task 1120 -> 503 MB; with hot keys, at 1 GB of input CPU 1012 -> 833 s, shuffle 3.04 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -313,24 +313,22 @@ def feature_backfill(
             F.count("attended").alias("a_n"),
         )
     )
-    g = (
-        _daily_window_rows(g_daily, "day", first_day, last_day, window_days)
-        .groupBy("student_id", "snapshot_date")
+    # Dealing the few daily rows by student spares a shuffle of the many that they are spread to.
+    # The number of parts is given, as small parts that grow like this must not be put together.
+    parts = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    daily = g_daily.withColumn("side", F.lit("grades")).unionByName(
+        a_daily.withColumn("side", F.lit("attendance")), allowMissingColumns=True
+    ).repartition(parts, "student_id")
+    null_side = F.when(F.col("student_id").isNull(), F.col("side")).alias("null_side")
+    merged = (
+        _daily_window_rows(daily, "day", first_day, last_day, window_days)
+        .groupBy("student_id", "snapshot_date", null_side)
         .agg(
             (F.sum("g_sum").cast("double") / F.sum("g_n")).alias("avg_grade_last_30d"),
             F.sum("g_n").alias("grades_count_30d"),
+            F.when(F.sum("a_n") > 0, F.sum("a_sum").cast("double") / F.sum("a_n")).alias("attendance_rate_30d"),
         )
     )
-    a = (
-        _daily_window_rows(a_daily, "day", first_day, last_day, window_days)
-        .groupBy("student_id", "snapshot_date")
-        .agg(
-            F.when(F.sum("a_n") > 0, F.sum("a_sum").cast("double") / F.sum("a_n")).alias(
-                "attendance_rate_30d"
-            )
-        )
-    )
-    merged = g.join(a, on=["student_id", "snapshot_date"], how="full")
     return merged.select(
         "student_id",
         "avg_grade_last_30d",

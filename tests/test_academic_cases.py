@@ -117,6 +117,19 @@ def test_backfill_day_equals_snapshot_with_upper_bound(spark):
     assert [(r.avg_grade_last_30d, r.grades_count_30d, r.attendance_rate_30d) for r in hist] == [(2.5, 2, None)]
 
 
+def test_backfill_spreads_days_without_a_shuffle_and_keeps_null_students_apart(spark):
+    grades = _grades(spark, [("1", None, 4, IN_WINDOW, D), ("2", "s", 5, IN_WINDOW, D), ("3", "s", 2, "2024-01-16T00:00:00Z", D)])
+    attendance = _attendance(spark, [(None, True, IN_WINDOW), ("s", False, IN_WINDOW), ("t", None, IN_WINDOW)])
+    first, last = datetime(2024, 1, 16, tzinfo=timezone.utc), datetime(2024, 1, 17, tzinfo=timezone.utc)
+    history = academic.feature_backfill(academic.silver_grades(grades), academic.silver_attendance(attendance), first, last)
+    got = [(r.event_ts.day, r.student_id, r.avg_grade_last_30d, r.grades_count_30d, r.attendance_rate_30d) for r in history.collect()]
+    each_day = [(None, 4.0, 1, None), (None, None, None, 1.0), ("t", None, None, None)]
+    expected = [(day, *row) for day in (16, 17) for row in each_day] + [(16, "s", 5.0, 1, 0.0), (17, "s", 3.5, 2, 0.0)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")].replace("AdaptiveSparkPlan", ""), plan
+
+
 def test_attendance_by_course_with_only_unknown_marks(spark):
     attendance = _attendance(spark, [("s1", None, IN_WINDOW), ("s1", None, IN_WINDOW), ("s2", True, IN_WINDOW)])
     attendance = attendance.withColumn("course_id", F.when(F.col("student_id") == "s1", "A").otherwise("B"))
