Features of several views (grade_training_set): one summary for views with the same keys

Symptom: grade_training_set still shuffled and sorted its rows again for every view.
Evidence: what holds at the start of a time bucket was summed up per view, each time with a shuffle of its own for the view, for the requests and for their order in time; 209 MB written and 356 MB read by shuffles over 0.03 GB, 23 exchanges in the plan.
Fix: views with the same keys are summed up together with the requests, in one aggregation and one window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 883 s, shuffle 3.39 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 638 -> 671 MB; at 6 GB of input CPU 5064 -> 3490 s, shuffle 19.69 -> 12.79 GB, spill 4.11 -> 0.00 GB, read 2.77 -> 2.77 GB, longest task 68 -> 19 s, peak JVM execution memory of a task 1120 -> 503 MB; with hot keys, at 1 GB of input CPU 1012 -> 833 s, shuffle 3.04 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -8,7 +8,7 @@ by time, and views with further keys are sorted within these parts.
 
 As in ``operators.asof``, time is cut into buckets, so that a key holding many rows
 is spread over many tasks.  What holds at the start of a bucket is carried in from
-a summary with one row per key and bucket.
+a summary with one row per key and bucket, which views with the same keys share.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,15 +45,29 @@ def _bucket(ts: str, width: timedelta) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width // _US)).alias("_bucket")
 
 
-def _carried_in(features: DataFrame, entities: DataFrame, keys: Sequence[str], view: str) -> DataFrame:
-    """For each key and bucket with entities, the latest feature row of an earlier bucket."""
-    newest = features.groupBy(*keys, "_bucket").agg(F.max(view).alias(view))
-    asked = entities.select(*keys, "_bucket").distinct()
-    # An asked bucket sorts before the features of the same bucket.
-    stacked = asked.withColumn("_found", F.lit(False)).unionByName(newest.withColumn("_found", F.lit(True)), allowMissingColumns=True)
-    earlier = Window.partitionBy(*keys).orderBy("_bucket", "_found").rowsBetween(Window.unboundedPreceding, -1)
-    carried = stacked.withColumn(view, F.last(view, ignorenulls=True).over(earlier)).where(~F.col("_found"))
-    return carried.where(F.col(view).isNotNull()).select(*keys, "_bucket", view)
+def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)
+
+
+def _features(view: AsOfView, name: str, width: timedelta) -> DataFrame:
+    """The view's rows that have keys and a time, their fields as the struct ``name``."""
+    known = view.rows.dropna(subset=[*view.keys, view.ts])
+    found = F.struct(F.col(view.ts).alias("_at"), *view.fields).alias(name)
+    turn = F.lit(_AFTER if view.strict else _BEFORE).alias("_turn")
+    return known.select(*view.keys, _bucket(view.ts, width), F.col(view.ts).alias("_ts"), turn, found)
+
+
+def _carried_in(features: DataFrame, asking: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """For each key and bucket with entities, the latest row of every view in ``names`` from earlier buckets."""
+    asked = asking.where(F.col("_ts").isNotNull()).select(*keys, "_bucket", "_turn")
+    rows = _stack(features.select(*keys, "_bucket", "_turn", *names), asked)
+    summary = rows.groupBy(*keys, "_bucket").agg(
+        F.bool_or(F.col("_turn") == _ENTITY).alias("_asked"), *[F.max(name).alias(name) for name in names]
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in names})
+    # Without a time, these rows sort before all others of their bucket.
+    return carried.where("_asked").dropna("all", subset=names).select(*keys, "_bucket", F.lit(_BEFORE).alias("_turn"), *names)
 
 
 def asof_views(entities: DataFrame, entity_ts: str, views: Sequence[AsOfView], bucket: timedelta = timedelta(days=7)) -> DataFrame:
@@ -68,19 +83,16 @@ def asof_views(entities: DataFrame, entity_ts: str, views: Sequence[AsOfView], b
     row = F.struct(*entities.columns).alias("_row")
     asking = entities.select(*keys, _bucket(entity_ts, bucket), F.col(entity_ts).alias("_ts"), F.lit(_ENTITY).alias("_turn"), row)
     stacked, names = asking, [f"_view{i}" for i in range(len(views))]
+    views_of: dict[tuple[str, ...], dict[str, AsOfView]] = {}
     for name, view in zip(names, views):
-        known = view.rows.dropna(subset=[*view.keys, view.ts])
-        found = F.struct(F.col(view.ts).alias("_at"), *view.fields).alias(name)
-        features = known.select(*view.keys, _bucket(view.ts, bucket), found)
-        carried = _carried_in(features, asking.where(F.col("_ts").isNotNull()), view.keys, name)
-        turn = F.lit(_AFTER if view.strict else _BEFORE)
-        timed = features.unionByName(carried).withColumns({"_ts": F.col(f"{name}._at"), "_turn": turn})
-        stacked = stacked.unionByName(timed, allowMissingColumns=True)
+        views_of.setdefault(view.keys, {})[name] = view
+    for own, same in views_of.items():
+        features = reduce(_stack, [_features(view, name, bucket) for name, view in same.items()])
+        stacked = reduce(_stack, [stacked, features, _carried_in(features, asking, own, list(same))])
     # Fewer keys first: that way of dealing the rows also suits the views with more keys.
-    for own in sorted({view.keys for view in views}, key=len):
-        same = [name for name, view in zip(names, views) if view.keys == own]
-        until = Window.partitionBy(*own, "_bucket").orderBy("_ts", "_turn", *same).rowsBetween(Window.unboundedPreceding, 0)
-        stacked = stacked.withColumns({f"{name}_found": F.last(name, ignorenulls=True).over(until) for name in same})
+    for own in sorted(views_of, key=len):
+        until = Window.partitionBy(*own, "_bucket").orderBy("_ts", "_turn", *views_of[own]).rowsBetween(Window.unboundedPreceding, 0)
+        stacked = stacked.withColumns({f"{name}_found": F.last(name, ignorenulls=True).over(until) for name in views_of[own]})
     answered = stacked.where(F.col("_turn") == _ENTITY)
     features = []
     for name, view in zip(names, views):

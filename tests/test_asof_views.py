@@ -69,3 +69,12 @@ def test_requests_are_shuffled_once(spark):
     plan = asof_views(requests, "at", views)._jdf.queryExecution().executedPlan().toString()
     shuffled = plan[: plan.index("Union")].count("Exchange hashpartitioning")
     assert shuffled == 1, plan
+
+
+def test_views_with_the_same_keys_share_a_summary(spark):
+    rows = spark.createDataFrame([("x", T0, 1)], "a string, t timestamp, v int")
+    requests = spark.createDataFrame([("x", T0, 7)], "a string, at timestamp, label int")
+    views = [AsOfView(rows.withColumnRenamed("v", name), ("a",), "t", (name,)) for name in ("v", "w", "u")]
+    plan = asof_views(requests, "at", views)._jdf.queryExecution().executedPlan().toString()
+    # The rows themselves, their summary per bucket, and the summary in the order of time.
+    assert plan.count("Exchange hashpartitioning") == 3, plan
