@@ -113,6 +113,7 @@ def read_events(spark: SparkSession, table_path: str) -> DataFrame:
 EVENT_FILE_BYTES = 128 << 20
 
 _MERGED_EVENTS = T.StructType([*schemas.CAMPUS_EVENTS.fields, T.StructField("run", T.StringType())])
+_LISTED = schemas.schema_of("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
 _MERGED_DAYS = schemas.schema_of("event_date DATE, run STRING, through_batch BIGINT")
 
 
@@ -126,30 +127,42 @@ def _merged_days(spark: SparkSession, table_path: str) -> tuple[dict[date, str],
     return {row.event_date: row.run for row in rows}, max((row.through for row in rows), default=-1)
 
 
-def _event_parts(spark: SparkSession, table_path: str, through_batch: int | None = None) -> list[DataFrame]:
+def _event_parts(spark: SparkSession, table_path: str, through_batch: int | None = None, listed: bool = False) -> list[DataFrame]:
     """What makes up the table: batches not merged yet, and the newest merged files of every day.
 
     Both filters use partition columns only, so replaced files are never opened.
+    With ``listed``, there is a row for each file, with its ``length``, instead of
+    the events, and no file is opened at all.
     """
+
+    def read(path: str, schema: T.StructType) -> DataFrame:
+        if not listed:
+            return spark.read.schema(schema).parquet(path)
+        partitions = [field for field in schema if field.name in ("event_date", "batch_id", "run")]
+        return spark.read.format("binaryFile").schema(T.StructType([*_LISTED.fields, *partitions])).load(path)
+
     days, merged = _merged_days(spark, table_path)
-    batches = spark.read.schema(_EVENTS_WITH_BATCH).parquet(table_path).where(F.col("batch_id") > merged)
+    batches = read(table_path, _EVENTS_WITH_BATCH).where(F.col("batch_id") > merged)
     if through_batch is not None:
         batches = batches.where(F.col("batch_id") <= through_batch)
     if not days:
         return [batches]
     run_of_day = F.create_map(*[F.lit(x) for day in days.items() for x in day])
-    files = spark.read.schema(_MERGED_EVENTS).parquet(f"{table_path}/_merged/days")
+    files = read(f"{table_path}/_merged/days", _MERGED_EVENTS)
     return [batches, files.where(F.col("run") == run_of_day[F.col("event_date")])]
 
 
 def event_files(spark: SparkSession, table_path: str, through_batch: int | None = None) -> DataFrame:
-    """Per day, the number of ``events``, of data ``files`` that a reader uses, and their ``bytes``."""
-    parts = _event_parts(spark, table_path, through_batch)
-    named = [part.select("event_date", "_metadata.file_path", "_metadata.file_size") for part in parts]
-    files = reduce(DataFrame.unionByName, named).groupBy("event_date", "file_path", "file_size").agg(F.count("*").alias("events"))
-    return files.groupBy("event_date").agg(
-        F.sum("events").alias("events"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
-    )
+    """Per day, the number of ``events``, of data ``files`` that a reader uses, and their ``bytes``.
+
+    Files and bytes come from listing the folders.  Events are only read if ``events`` is asked for.
+    """
+    parts = [part.select("event_date", "length") for part in _event_parts(spark, table_path, through_batch, listed=True)]
+    files = reduce(DataFrame.unionByName, parts).groupBy("event_date").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    days = [part.select("event_date") for part in _event_parts(spark, table_path, through_batch)]
+    events = reduce(DataFrame.unionByName, days).groupBy("event_date").agg(F.count("*").alias("events"))
+    # There is one row per day on either side, so Spark leaves the join out when no column of the events is used.
+    return files.join(events, "event_date", "left").select("event_date", "events", "files", "bytes")
 
 
 def compact_events(spark: SparkSession, table_path: str, through_batch: int) -> None:
@@ -163,12 +176,13 @@ def compact_events(spark: SparkSession, table_path: str, through_batch: int) ->
     _, merged = _merged_days(spark, table_path)
     if merged >= through_batch:
         return
-    parts = _event_parts(spark, table_path, through_batch)
-    grown = [row.event_date for row in parts[0].select("event_date").distinct().collect()]
+    batches = _event_parts(spark, table_path, through_batch, listed=True)[0]
+    grown = [row.event_date for row in batches.select("event_date").distinct().collect()]
     if not grown:
         return
     wanted = F.least("files", F.ceil(F.col("bytes") / EVENT_FILE_BYTES)).alias("wanted")
     sizes = event_files(spark, table_path, through_batch).where(F.col("event_date").isin(grown)).select("event_date", wanted)
+    parts = _event_parts(spark, table_path, through_batch)
     rows = reduce(DataFrame.unionByName, [part.select(*EVENT_COLUMNS) for part in parts])
     share = F.pmod(F.xxhash64("topic_partition", "msg_offset"), "wanted")
     run = f"run-{uuid.uuid4().hex}"

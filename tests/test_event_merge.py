@@ -37,3 +37,22 @@ def test_merging_keeps_every_event_once(spark, tmp_path):
     events.compact_events(spark, table, 5)
     assert rows() == grown
     assert set(files().values()) == {1}
+
+
+def test_files_are_listed_without_reading_events(spark, tmp_path):
+    use_utc(spark)
+    table = tmp_path / "events"
+    write = events.write_ingest_batch(str(table), str(tmp_path / "quarantine"))
+    messages = read_input(spark, data_root("odd"), "event_messages")
+    write(messages, 0)
+    write(messages.where("false"), 1)  # nothing arrived
+    sizes = {}
+    for file in table.rglob("*.parquet"):
+        sizes.setdefault(file.parent.name.removeprefix("event_date="), []).append(file.stat().st_size)
+    days = {str(r.event_date): r["count"] for r in events.read_events(spark, str(table)).groupBy("event_date").count().collect()}
+    found = events.event_files(spark, str(table))
+    assert {str(r.event_date): (r.events, r.files, r.bytes) for r in found.collect()} == {
+        day: (days[day], len(own), sum(own)) for day, own in sizes.items()
+    }
+    plan = found.select("event_date", "files", "bytes")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "parquet" not in plan, plan
