@@ -48,6 +48,20 @@ def late_events(
     return marked.where(F.col("event_ts") < F.col("highest") - F.expr(f"INTERVAL {lateness}")).select(*events.columns)
 
 
+def message_highs(events: DataFrame, earlier: tuple[int | None, int | None, int | None]) -> DataFrame:
+    """One row that sums up ``events`` and the messages before them, which ``earlier`` sums up.
+
+    All three values are plain maxima, so no message is shuffled for them.
+    """
+    spark = events.sparkSession
+    moments = events.select(F.unix_micros("broker_ts").alias("broker"), F.unix_micros("event_ts").alias("newest"))
+    before = spark.createDataFrame([(earlier[0], earlier[2]), (None, earlier[1])], schemas.schema_of("broker BIGINT, newest BIGINT"))
+    every = moments.unionByName(before)
+    last = every.agg(F.max("broker")).first()[0]
+    high_before = F.max(F.when(F.coalesce(F.col("broker") < last, F.lit(True)), F.col("newest")))
+    return every.agg(F.lit(last).cast("long").alias("last_broker"), high_before.alias("high_before"), F.max("newest").alias("high"))
+
+
 def write_late_batch(events: DataFrame, late_path: str, batch_id: int) -> None:
     """Store how many of a micro-batch's valid events are late, per window; a replay overwrites."""
     spark = events.sparkSession
@@ -56,14 +70,7 @@ def write_late_batch(events: DataFrame, late_path: str, batch_id: int) -> None:
     earlier = (row.last_broker, row.high_before, row.high) if row else (None, None, None)
     counts = window_counts(late_events(events, earlier)).withColumnRenamed("cnt", "late_events")
     counts.write.mode("overwrite").parquet(f"{late_path}/counts/batch_id={batch_id}")
-    # Both highs of all messages so far, from the newest event per broker time.
-    moments = events.groupBy(F.unix_micros("broker_ts").alias("broker")).agg(F.max(F.unix_micros("event_ts")).alias("newest"))
-    before = spark.createDataFrame([(earlier[0], earlier[2]), (None, earlier[1])], schemas.schema_of("broker BIGINT, newest BIGINT"))
-    every = moments.unionByName(before)
-    last = every.agg(F.max("broker")).first()[0]
-    high_before = F.max(F.when(F.coalesce(F.col("broker") < last, F.lit(True)), F.col("newest")))
-    highs = every.agg(F.lit(last).cast("long").alias("last_broker"), high_before.alias("high_before"), F.max("newest").alias("high"))
-    highs.coalesce(1).write.mode("overwrite").parquet(f"{late_path}/highs/batch_id={batch_id}")
+    message_highs(events, earlier).coalesce(1).write.mode("overwrite").parquet(f"{late_path}/highs/batch_id={batch_id}")
 
 
 def _repairs(spark: SparkSession, rollup_root: str) -> VersionedTable:

@@ -1,7 +1,7 @@
 """Live occupancy and late events, on small streams that stop and start again."""
 
 import tempfile
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from campusflow.session import use_utc
 from campusflow.sources import schemas
@@ -79,6 +79,27 @@ def test_late_events_are_those_behind_earlier_messages(spark):
     assert counts(f"{root}/c", [[row] for row in rows]) == {25: 1}
 
 
+def test_highs_are_kept_without_a_shuffle_of_the_messages(spark):
+    use_utc(spark)
+
+    def micros(minute):
+        return int((T0 + minute * MINUTE).replace(tzinfo=timezone.utc).timestamp()) * 1_000_000
+
+    def highs(rows, earlier=(None, None, None)):
+        found = late.message_highs(spark.createDataFrame(rows, MESSAGE), earlier)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        return tuple(found.first())
+
+    untimed = ("9", T0 + 70 * MINUTE, "entered_classroom", "s", "r", None)
+    assert highs([]) == (None, None, None)
+    assert highs([untimed]) == (None, micros(70), micros(70))
+    assert highs([_event(0, 20, 20), _event(1, 90, 95), _event(2, 80, 95)]) == (micros(95), micros(20), micros(90))
+    known = (micros(95), micros(20), micros(90))
+    assert highs([], known) == known
+    assert highs([_event(3, 60, 95), untimed], known) == (micros(95), micros(70), micros(90))
+    assert highs([_event(3, 60, 96)], known) == (micros(96), micros(90), micros(90))
+
+
 def test_repair_counts_only_windows_with_late_events_and_again_changes_nothing(spark):
     use_utc(spark)
     root = tempfile.mkdtemp(prefix="campusflow-repair-")
